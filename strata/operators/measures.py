@@ -95,17 +95,21 @@ class StarModel:
                 rows = d.joined_to(rows, attrs)
         return rows.select(*wanted)
 
-    def summarize(self, by: list[str | tuple[str, Column, list[str]]],
+    def summarize(self, by: list[str | tuple[str, Column | str, list[str]]],
                   measures: list[Measure]) -> DataFrame:
         """Evaluate ``measures`` grouped by ``by``.
 
         Each ``by`` item is a column name of the dataset or a tuple
-        ``(alias, expression, columns it reads)``. With no ``by``, one row.
-        NULL forms its own group.
+        ``(alias, expression, columns it reads)``, the expression a Column or
+        SQL text. With no ``by``, one row. NULL forms its own group.
         """
         groups: list[tuple[str, Column, list[str]]] = []
         for b in by:
-            groups.append((b, F.col(b), [b]) if isinstance(b, str) else b)
+            if isinstance(b, str):
+                groups.append((b, F.col(b), [b]))
+            else:
+                alias, e, cols = b
+                groups.append((alias, F.expr(e) if isinstance(e, str) else e, cols))
         used = [c for _, _, cols in groups for c in cols]
         dims = [d for d in self.dimensions if any(c in d.attributes for c in used)]
         if not dims:

@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import itertools
 from dataclasses import dataclass
+from typing import Callable
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -31,16 +32,25 @@ _barrier_ids = itertools.count()
 
 @dataclass(frozen=True)
 class Rule:
-    """A named row predicate; ``check`` is a Column or a SQL expression."""
+    """A named row predicate.
+
+    ``check`` is a SQL expression, a Column, or a function returning a Column
+    (so rules can be declared before any session exists)."""
 
     name: str
-    check: Column | str
+    check: Column | str | Callable[[], Column]
     action: str = DROP
 
+    def predicate(self) -> Column:
+        if isinstance(self.check, str):
+            return F.expr(self.check)
+        if callable(self.check) and not isinstance(self.check, Column):
+            return self.check()
+        return self.check
+
     def passes(self) -> Column:
         """True only when the predicate is true; NULL counts as a violation."""
-        c = F.expr(self.check) if isinstance(self.check, str) else self.check
-        return F.coalesce(c, F.lit(False))
+        return F.coalesce(self.predicate(), F.lit(False))
 
     def violated(self) -> Column:
         return ~self.passes()

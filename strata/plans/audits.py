@@ -51,10 +51,12 @@ def rule_counts(bronze: Bronze) -> DataFrame:
 
     Each rule sees the converted rows its table checks: silver rules the
     typed bronze rows, dimension rules the kept product copies and fact
-    rules the joined lines before filtering."""
+    rules the joined lines before filtering. Rows breaking a fail rule are
+    counted and then set aside, so the counts are available even when an
+    update would stop."""
     parts = [violation_counts(checked_rows(f, bronze.feed(f)), SILVER_RULES[f], f)
              for f in FEEDS]
-    s = Silver.from_bronze(bronze)
+    s = Silver.from_bronze(bronze, strict=False)
     kept = greatest_per_key(s.productos.select(*PRODUCT_COLUMNS), ["product_id"],
                             ["nombre_producto", "categoria", "subcategoria",
                              "precio_unitario", "proveedor", "stock_actual"])

@@ -66,7 +66,7 @@ def _model(spark: SparkSession, folder: str) -> StarModel:
 
 
 # Month of the calendar's date: NULL when the order date has no calendar row.
-CALENDAR_MONTH = ("mes", month_start(F.col("fecha")), ["fecha"])
+CALENDAR_MONTH = ("mes", "trunc(fecha, 'MM')", ["fecha"])
 
 
 # ------------------------------------------------------- dashboard reports

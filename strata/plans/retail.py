@@ -66,41 +66,38 @@ FACT_COLUMNS = ["order_item_id", "order_id", "customer_key", "product_key", "fec
 # Email rule: local part of ASCII letters, digits or ._%+-, then @, a domain of
 # letters only, then .com; the whole text must match.
 EMAIL_PATTERN = r"^[a-zA-Z0-9._%+-]+@[a-zA-Z]+\.com\z"
-SEGMENTS = ["Retail", "Premium"]
-ORDER_STATUSES = ["completado", "en_proceso", "cancelado"]
-
-c = F.col
 
 CUSTOMER_RULES = [
-    Rule("customer_id_not_null", c("customer_id").isNotNull(), DROP),
-    Rule("pattern_email", c("email").rlike(EMAIL_PATTERN), DROP),
-    Rule("category_segmento", c("segmento").isin(*SEGMENTS), DROP),
+    Rule("customer_id_not_null", "customer_id IS NOT NULL", DROP),
+    Rule("pattern_email", lambda: F.col("email").rlike(EMAIL_PATTERN), DROP),
+    Rule("category_segmento", "segmento IN ('Retail', 'Premium')", DROP),
 ]
 PRODUCT_RULES = [
-    Rule("product_id_not_null", c("product_id").isNotNull(), FAIL),
+    Rule("product_id_not_null", "product_id IS NOT NULL", FAIL),
 ]
 ORDER_RULES = [
-    Rule("order_id_not_null", c("order_id").isNotNull(), FAIL),
-    Rule("customer_id_not_null", c("customer_id").isNotNull(), FAIL),
-    Rule("valid_estado_pedido", c("estado_pedido").isin(*ORDER_STATUSES), DROP),
-    Rule("valid_fecha_pedido", c("fecha_pedido").isNotNull(), DROP),
+    Rule("order_id_not_null", "order_id IS NOT NULL", FAIL),
+    Rule("customer_id_not_null", "customer_id IS NOT NULL", FAIL),
+    Rule("valid_estado_pedido", "estado_pedido IN ('completado', 'en_proceso', 'cancelado')",
+         DROP),
+    Rule("valid_fecha_pedido", "fecha_pedido IS NOT NULL", DROP),
 ]
 LINE_RULES = [
-    Rule("order_item_id_not_null", c("order_item_id").isNotNull(), FAIL),
-    Rule("order_id_not_null", c("order_id").isNotNull(), FAIL),
-    Rule("product_id_not_null", c("product_id").isNotNull(), FAIL),
+    Rule("order_item_id_not_null", "order_item_id IS NOT NULL", FAIL),
+    Rule("order_id_not_null", "order_id IS NOT NULL", FAIL),
+    Rule("product_id_not_null", "product_id IS NOT NULL", FAIL),
 ]
 PRODUCT_DIM_RULES = [
-    Rule("precio_unitario_positive", c("precio_unitario") > 0, DROP),
-    Rule("stock_actual_non_negative", c("stock_actual") >= 0, DROP),
+    Rule("precio_unitario_positive", "precio_unitario > 0", DROP),
+    Rule("stock_actual_non_negative", "stock_actual >= 0", DROP),
 ]
 FACT_RULES = [
-    Rule("cantidad_positive", c("cantidad") > 0, DROP),
-    Rule("precio_unitario_positive", c("precio_unitario") > 0, DROP),
-    Rule("valid_descuento", c("descuento").between(0, 1), DROP),
-    Rule("total_pedido_non_negative", c("total_pedido") >= 0, DROP),
-    Rule("valid_customer_id", c("customer_key").isNotNull(), DROP),
-    Rule("valid_product_id", c("product_key").isNotNull(), DROP),
+    Rule("cantidad_positive", "cantidad > 0", DROP),
+    Rule("precio_unitario_positive", "precio_unitario > 0", DROP),
+    Rule("valid_descuento", "descuento BETWEEN 0 AND 1", DROP),
+    Rule("total_pedido_non_negative", "total_pedido >= 0", DROP),
+    Rule("valid_customer_id", "customer_key IS NOT NULL", DROP),
+    Rule("valid_product_id", "product_key IS NOT NULL", DROP),
 ]
 SILVER_TABLES = {"clientes": "clientes", "productos": "productos", "pedidos": "pedidos",
                  "detalle_pedidos": "detalle_pedidos"}
@@ -178,11 +175,17 @@ def checked_rows(feed: str, bronze: DataFrame, keep: list[str] | None = None) ->
 
 
 def silver(feed: str, bronze: DataFrame, keep: list[str] | None = None,
-           observation: Observation | None = None) -> DataFrame:
+           observation: Observation | None = None, strict: bool = True) -> DataFrame:
     """Silver rows of a feed from its bronze rows (batch or streaming).
 
-    ``keep`` carries extra bronze columns (such as lineage) through."""
-    return enforce(checked_rows(feed, bronze, keep), SILVER_RULES[feed],
+    ``keep`` carries extra bronze columns (such as lineage) through. With
+    ``strict=False`` fail rules only set their rows aside instead of failing
+    the update; monitoring uses this to count downstream rule violations
+    even when an update would stop."""
+    rules = SILVER_RULES[feed]
+    if not strict:
+        rules = [Rule(r.name, r.check, DROP) for r in rules]
+    return enforce(checked_rows(feed, bronze, keep), rules,
                    table=SILVER_TABLES[feed], observation=observation)
 
 
@@ -281,8 +284,9 @@ class Silver:
     detalle_pedidos: DataFrame
 
     @classmethod
-    def from_bronze(cls, bronze: Bronze, keep: list[str] | None = None) -> "Silver":
-        return cls(**{f: silver(f, bronze.feed(f), keep) for f in FEEDS})
+    def from_bronze(cls, bronze: Bronze, keep: list[str] | None = None,
+                    strict: bool = True) -> "Silver":
+        return cls(**{f: silver(f, bronze.feed(f), keep, strict=strict) for f in FEEDS})
 
     def feed(self, name: str) -> DataFrame:
         return getattr(self, name)

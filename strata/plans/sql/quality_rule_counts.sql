@@ -5,7 +5,7 @@ FROM (SELECT
         count(*) FILTER (WHERE NOT coalesce(segmento IN ('Retail', 'Premium'), false)) AS category_segmento
       FROM clientes_typed) UNPIVOT (v FOR rule_name IN (customer_id_not_null, pattern_email, category_segmento)) r
 UNION ALL
-SELECT 'productos', 'product_id_not_null', 'fail', CAST(count(*) FILTER (WHERE product_id IS NULL) AS BIGINT) FROM productos
+SELECT 'productos', 'product_id_not_null', 'fail', CAST(count(*) FILTER (WHERE product_id IS NULL) AS BIGINT) FROM productos_typed
 UNION ALL
 SELECT 'pedidos', r.rule_name, CASE WHEN r.rule_name LIKE 'valid%' THEN 'drop' ELSE 'fail' END, CAST(r.v AS BIGINT)
 FROM (SELECT
@@ -20,7 +20,7 @@ FROM (SELECT
         count(*) FILTER (WHERE order_item_id IS NULL) AS order_item_id_not_null,
         count(*) FILTER (WHERE order_id IS NULL) AS order_id_not_null,
         count(*) FILTER (WHERE product_id IS NULL) AS product_id_not_null
-      FROM detalle_pedidos) UNPIVOT (v FOR rule_name IN (order_item_id_not_null, order_id_not_null, product_id_not_null)) r
+      FROM detalle_pedidos_typed) UNPIVOT (v FOR rule_name IN (order_item_id_not_null, order_id_not_null, product_id_not_null)) r
 UNION ALL
 SELECT 'dim_producto', r.rule_name, 'drop', CAST(r.v AS BIGINT)
 FROM (SELECT

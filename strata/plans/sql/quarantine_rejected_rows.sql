@@ -10,7 +10,7 @@ SELECT 'clientes', landing_file, record_id, reasons FROM (
       CASE WHEN customer_id IS NULL THEN 'customer_id_not_null' END,
       CASE WHEN NOT coalesce(regexp_full_match(email, '[a-zA-Z0-9._%+-]+@[a-zA-Z]+\.com'), false) THEN 'pattern_email' END,
       CASE WHEN NOT coalesce(segmento IN ('Retail', 'Premium'), false) THEN 'category_segmento' END],
-      x -> x IS NOT NULL)) AS reasons
+      lambda x: x IS NOT NULL)) AS reasons
   FROM clientes_typed)
 WHERE len(reasons) > 0
 UNION ALL
@@ -18,6 +18,6 @@ SELECT 'pedidos', landing_file, record_id, reasons FROM (
   SELECT landing_file, raw_id AS record_id, list_sort(list_filter([
       CASE WHEN NOT coalesce(estado_pedido IN ('completado', 'en_proceso', 'cancelado'), false) THEN 'valid_estado_pedido' END,
       CASE WHEN fecha_pedido IS NULL THEN 'valid_fecha_pedido' END],
-      x -> x IS NOT NULL)) AS reasons
+      lambda x: x IS NOT NULL)) AS reasons
   FROM pedidos_typed)
 WHERE len(reasons) > 0

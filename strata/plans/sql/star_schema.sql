@@ -24,7 +24,7 @@ clientes AS (
     AND coalesce(regexp_full_match(email, '[a-zA-Z0-9._%+-]+@[a-zA-Z]+\.com'), false)
     AND coalesce(segmento IN ('Retail', 'Premium'), false)
 ),
-productos AS (
+productos_typed AS (
   SELECT
     CASE WHEN regexp_full_match(product_id, '\s*[+-]?[0-9]+\s*')
          THEN TRY_CAST(trim(product_id, E' \t\n\r\f') AS INTEGER) END AS product_id,
@@ -39,6 +39,9 @@ productos AS (
   FROM productos_raw
   WHERE _rescued_data IS NULL
 ),
+productos AS (
+  SELECT * FROM productos_typed WHERE product_id IS NOT NULL
+),
 pedidos_typed AS (
   SELECT
     CASE WHEN regexp_full_match(order_id, '\s*[+-]?[0-9]+\s*')
@@ -57,14 +60,15 @@ pedidos_typed AS (
 ),
 pedidos_l AS (
   SELECT * FROM pedidos_typed
-  WHERE coalesce(estado_pedido IN ('completado', 'en_proceso', 'cancelado'), false)
+  WHERE order_id IS NOT NULL AND customer_id IS NOT NULL
+    AND coalesce(estado_pedido IN ('completado', 'en_proceso', 'cancelado'), false)
     AND fecha_pedido IS NOT NULL
 ),
 pedidos AS (
   SELECT order_id, customer_id, fecha_pedido, canal_venta, estado_pedido, total_pedido
   FROM pedidos_l
 ),
-detalle_pedidos_l AS (
+detalle_pedidos_typed AS (
   SELECT
     CASE WHEN regexp_full_match(order_item_id, '\s*[+-]?[0-9]+\s*')
          THEN TRY_CAST(trim(order_item_id, E' \t\n\r\f') AS INTEGER) END AS order_item_id,
@@ -82,6 +86,10 @@ detalle_pedidos_l AS (
   FROM detalle_pedidos_raw
   WHERE _rescued_data IS NULL
 ),
+detalle_pedidos_l AS (
+  SELECT * FROM detalle_pedidos_typed
+  WHERE order_item_id IS NOT NULL AND order_id IS NOT NULL AND product_id IS NOT NULL
+),
 detalle_pedidos AS (
   SELECT order_item_id, order_id, product_id, cantidad, precio_unitario, descuento
   FROM detalle_pedidos_l
