@@ -37,13 +37,22 @@ def distinct_keys(df: DataFrame, key: str, alias: str | None = None) -> DataFram
     return out.distinct()
 
 
-def lookup_key(df: DataFrame, keys: DataFrame, fk: str, out: str) -> DataFrame:
-    """Add ``out`` = ``df[fk]`` when ``keys`` (one column) holds that value,
-    else NULL. ``keys`` is de-duplicated first, so rows never multiply. The
-    join strategy is left to the planner: AQE broadcasts the key set when its
-    measured size is small and otherwise runs a sort-merge join whose skewed
-    partitions (a hot key) it splits."""
+def lookup_key(df: DataFrame, keys: DataFrame, fk: str, out: str,
+               keep_missing: bool = True) -> DataFrame:
+    """Add ``out`` = ``df[fk]`` when ``keys`` (one column) holds that value.
+
+    With ``keep_missing`` every row stays and ``out`` is NULL on a miss; the
+    key set is de-duplicated first so rows never multiply. Without it, rows
+    whose key is missing are removed by a semi join, which needs no
+    de-duplication step at all. The join strategy is left to the planner:
+    AQE broadcasts the key side when its measured size is small and
+    otherwise runs a sort-merge join whose skewed partitions (a hot key) it
+    splits."""
     kcol = keys.columns[0]
+    if not keep_missing:
+        k = keys.select(F.col(kcol).alias("_lk_key"))
+        kept = df.join(k, df[fk] == k["_lk_key"], "left_semi")
+        return kept.withColumn(out, F.col(fk))
     k = distinct_keys(keys, kcol, "_lk_key")
     joined = df.join(k, df[fk] == k["_lk_key"], "left")
     return joined.withColumn(out, F.col("_lk_key")).drop("_lk_key")

@@ -10,7 +10,7 @@ regression aggregates on monthly totals.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -69,7 +69,8 @@ def order_cancellation_model(spark: SparkSession, folder: str,
     model = cancellation_pipeline().fit(feats.where(~held))
     path = model_path or f"{new_workspace(spark, 'cancellation_model')}/model"
     model.write().overwrite().save(path)
-    scored = model.transform(feats.where(held))
+    # Score with the stored model, as a separate scoring job would.
+    scored = PipelineModel.load(path).transform(feats.where(held))
     return scored.select("order_id",
                          vector_to_array("probability")[1].cast("double").alias("score"))
 

@@ -217,21 +217,26 @@ def dim_calendar(spark: SparkSession) -> DataFrame:
 
 def fact_candidates(lines: DataFrame, orders: DataFrame, customers: DataFrame,
                     products: DataFrame, line_keep: list[str] | None = None,
-                    order_keep: list[str] | None = None) -> DataFrame:
+                    order_keep: list[str] | None = None,
+                    keep_missing_keys: bool = True) -> DataFrame:
     """Order lines paired with their order headers, with checked keys, before
     the fact rules.
 
     The customer check runs on order headers and the product check on lines,
     before the line-to-order join, so the big joined rows are shuffled only
     once (by order_id). Keys are checked against silver, not the dimensions.
-    An order present twice pairs with each of its lines twice.
+    An order present twice pairs with each of its lines twice. Without
+    ``keep_missing_keys`` rows whose customer or product is unknown are
+    removed by semi joins instead of being kept with a NULL key.
     """
     line_keep = line_keep or []
     order_keep = order_keep or []
     o = lookup_key(orders.select(*ORDER_COLUMNS, *order_keep),
-                   customers.select("customer_id"), "customer_id", "customer_key")
+                   customers.select("customer_id"), "customer_id", "customer_key",
+                   keep_missing_keys)
     ln = lookup_key(lines.select(*LINE_COLUMNS, *line_keep),
-                    products.select("product_id"), "product_id", "product_key")
+                    products.select("product_id"), "product_id", "product_key",
+                    keep_missing_keys)
     j = ln.join(o, "order_id")
     return j.select(
         "order_item_id", "order_id", "customer_key", "product_key", "fecha_pedido",
@@ -247,9 +252,13 @@ def fact_sales(lines: DataFrame, orders: DataFrame, customers: DataFrame, produc
 
     Keeps rows with cantidad > 0, precio_unitario > 0, descuento in [0, 1],
     total_pedido >= 0 and both keys found. With ``observation`` the rows
-    dropped per rule are counted (this stops Catalyst pushing the rules below
-    the joins, so leave it off for read-only reports)."""
-    cand = fact_candidates(lines, orders, customers, products, line_keep, order_keep)
+    dropped per rule are counted; that needs the rows with a missing key, so
+    keys are looked up with left joins and the rules stay above the joins.
+    Without it, keys are checked with semi joins and Catalyst pushes the
+    value rules below the joins, which is the cheaper plan for reports."""
+    counting = observation is not None
+    cand = fact_candidates(lines, orders, customers, products, line_keep, order_keep,
+                           keep_missing_keys=counting)
     return enforce(cand, FACT_RULES, table="fact_ventas", observation=observation)
 
 
