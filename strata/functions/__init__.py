@@ -10,8 +10,22 @@ from strata.functions.convert import (
     to_money,
     trim_spaces,
 )
+from strata.functions.predicates import (
+    in_range,
+    matches,
+    non_negative,
+    not_null,
+    one_of,
+    positive,
+)
 
 __all__ = [
+    "in_range",
+    "matches",
+    "non_negative",
+    "not_null",
+    "one_of",
+    "positive",
     "base_name",
     "date_key",
     "month_start",

@@ -31,6 +31,18 @@ def greatest_per_key(df: DataFrame, keys: list[str], order: list[str]) -> DataFr
                         for c in df.columns])
 
 
+def latest_per_key(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
+    """Newest row per key by ``order`` (NULL oldest), no history kept; ties go
+    to the greatest remaining columns."""
+    return greatest_per_key(df, keys, order)
+
+
+def one_per_key(df: DataFrame, keys: list[str]) -> DataFrame:
+    """One whole row per key, chosen deterministically: the greatest by the
+    other columns in schema order, NULL lowest."""
+    return greatest_per_key(df, keys, [c for c in df.columns if c not in keys])
+
+
 def distinct_keys(df: DataFrame, key: str, alias: str | None = None) -> DataFrame:
     """Unique non-null values of one key column, so a lookup cannot multiply rows."""
     out = df.select(F.col(key).alias(alias or key)).where(F.col(alias or key).isNotNull())

@@ -37,7 +37,7 @@ from strata.plans.retail import (
     fact_sales,
     silver,
 )
-from strata.operators.dimensional import greatest_per_key, lookup_key
+from strata.operators.dimensional import lookup_key, one_per_key
 
 
 def _union(dfs: list[DataFrame]) -> DataFrame:
@@ -57,9 +57,7 @@ def rule_counts(bronze: Bronze) -> DataFrame:
     parts = [violation_counts(checked_rows(f, bronze.feed(f)), SILVER_RULES[f], f)
              for f in FEEDS]
     s = Silver.from_bronze(bronze, strict=False)
-    kept = greatest_per_key(s.productos.select(*PRODUCT_COLUMNS), ["product_id"],
-                            ["nombre_producto", "categoria", "subcategoria",
-                             "precio_unitario", "proveedor", "stock_actual"])
+    kept = one_per_key(s.productos.select(*PRODUCT_COLUMNS), ["product_id"])
     parts.append(violation_counts(kept, PRODUCT_DIM_RULES, "dim_producto"))
     cand = fact_candidates(s.detalle_pedidos, s.pedidos, s.clientes, s.productos)
     parts.append(violation_counts(cand, FACT_RULES, "fact_ventas"))

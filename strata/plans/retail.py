@@ -28,7 +28,15 @@ from strata.functions.convert import (
     to_money,
     trim_spaces,
 )
-from strata.operators.dimensional import calendar, greatest_per_key, lookup_key
+from strata.functions.predicates import (
+    in_range,
+    matches,
+    non_negative,
+    not_null,
+    one_of,
+    positive,
+)
+from strata.operators.dimensional import calendar, latest_per_key, lookup_key, one_per_key
 from strata.operators.quality import DROP, FAIL, Rule, enforce
 
 # Feed name -> bronze table name.
@@ -67,37 +75,39 @@ FACT_COLUMNS = ["order_item_id", "order_id", "customer_key", "product_key", "fec
 # letters only, then .com; the whole text must match.
 EMAIL_PATTERN = r"^[a-zA-Z0-9._%+-]+@[a-zA-Z]+\.com\z"
 
+SEGMENTS = ["Retail", "Premium"]
+ORDER_STATUSES = ["completado", "en_proceso", "cancelado"]
+
 CUSTOMER_RULES = [
-    Rule("customer_id_not_null", "customer_id IS NOT NULL", DROP),
-    Rule("pattern_email", lambda: F.col("email").rlike(EMAIL_PATTERN), DROP),
-    Rule("category_segmento", "segmento IN ('Retail', 'Premium')", DROP),
+    Rule("customer_id_not_null", lambda: not_null("customer_id"), DROP),
+    Rule("pattern_email", lambda: matches("email", EMAIL_PATTERN), DROP),
+    Rule("category_segmento", lambda: one_of("segmento", SEGMENTS), DROP),
 ]
 PRODUCT_RULES = [
-    Rule("product_id_not_null", "product_id IS NOT NULL", FAIL),
+    Rule("product_id_not_null", lambda: not_null("product_id"), FAIL),
 ]
 ORDER_RULES = [
-    Rule("order_id_not_null", "order_id IS NOT NULL", FAIL),
-    Rule("customer_id_not_null", "customer_id IS NOT NULL", FAIL),
-    Rule("valid_estado_pedido", "estado_pedido IN ('completado', 'en_proceso', 'cancelado')",
-         DROP),
-    Rule("valid_fecha_pedido", "fecha_pedido IS NOT NULL", DROP),
+    Rule("order_id_not_null", lambda: not_null("order_id"), FAIL),
+    Rule("customer_id_not_null", lambda: not_null("customer_id"), FAIL),
+    Rule("valid_estado_pedido", lambda: one_of("estado_pedido", ORDER_STATUSES), DROP),
+    Rule("valid_fecha_pedido", lambda: not_null("fecha_pedido"), DROP),
 ]
 LINE_RULES = [
-    Rule("order_item_id_not_null", "order_item_id IS NOT NULL", FAIL),
-    Rule("order_id_not_null", "order_id IS NOT NULL", FAIL),
-    Rule("product_id_not_null", "product_id IS NOT NULL", FAIL),
+    Rule("order_item_id_not_null", lambda: not_null("order_item_id"), FAIL),
+    Rule("order_id_not_null", lambda: not_null("order_id"), FAIL),
+    Rule("product_id_not_null", lambda: not_null("product_id"), FAIL),
 ]
 PRODUCT_DIM_RULES = [
-    Rule("precio_unitario_positive", "precio_unitario > 0", DROP),
-    Rule("stock_actual_non_negative", "stock_actual >= 0", DROP),
+    Rule("precio_unitario_positive", lambda: positive("precio_unitario"), DROP),
+    Rule("stock_actual_non_negative", lambda: non_negative("stock_actual"), DROP),
 ]
 FACT_RULES = [
-    Rule("cantidad_positive", "cantidad > 0", DROP),
-    Rule("precio_unitario_positive", "precio_unitario > 0", DROP),
-    Rule("valid_descuento", "descuento BETWEEN 0 AND 1", DROP),
-    Rule("total_pedido_non_negative", "total_pedido >= 0", DROP),
-    Rule("valid_customer_id", "customer_key IS NOT NULL", DROP),
-    Rule("valid_product_id", "product_key IS NOT NULL", DROP),
+    Rule("cantidad_positive", lambda: positive("cantidad"), DROP),
+    Rule("precio_unitario_positive", lambda: positive("precio_unitario"), DROP),
+    Rule("valid_descuento", lambda: in_range("descuento", 0, 1), DROP),
+    Rule("total_pedido_non_negative", lambda: non_negative("total_pedido"), DROP),
+    Rule("valid_customer_id", lambda: not_null("customer_key"), DROP),
+    Rule("valid_product_id", lambda: not_null("product_key"), DROP),
 ]
 SILVER_TABLES = {"clientes": "clientes", "productos": "productos", "pedidos": "pedidos",
                  "detalle_pedidos": "detalle_pedidos"}
@@ -195,18 +205,15 @@ def dim_customer(silver_customers: DataFrame) -> DataFrame:
     """Latest valid version of each customer: latest fecha_registro (NULL
     lowest), ties to the greatest nombre, apellido, email, ciudad, pais,
     segmento. No history is kept."""
-    return greatest_per_key(silver_customers.select(*CUSTOMER_COLUMNS), ["customer_id"],
-                            ["fecha_registro", "nombre", "apellido", "email", "ciudad",
-                             "pais", "segmento"])
+    return latest_per_key(silver_customers.select(*CUSTOMER_COLUMNS), ["customer_id"],
+                          ["fecha_registro"])
 
 
 def dim_product(silver_products: DataFrame, observation: Observation | None = None) -> DataFrame:
     """One row per product (the greatest copy), then drop the product when the
     kept copy's price is not above 0 or its stock is negative; a bad kept
     copy removes the product even if another copy was good."""
-    kept = greatest_per_key(silver_products.select(*PRODUCT_COLUMNS), ["product_id"],
-                            ["nombre_producto", "categoria", "subcategoria",
-                             "precio_unitario", "proveedor", "stock_actual"])
+    kept = one_per_key(silver_products.select(*PRODUCT_COLUMNS), ["product_id"])
     return enforce(kept, PRODUCT_DIM_RULES, table="dim_producto", observation=observation)
 
 

@@ -198,9 +198,14 @@ def discover_json_columns(records: DataFrame, schema: FeedSchema, min_share: flo
 
 
 def read_json_files(spark: SparkSession, paths: list[str], schema: FeedSchema,
-                    discover: bool = True, min_share: float = 0.5) -> DataFrame:
-    """Read JSON array files into the feed's text columns with rescue."""
-    records = json_records(spark, paths)
+                    discover: bool = True, min_share: float = 0.5,
+                    records: DataFrame | None = None) -> DataFrame:
+    """Read JSON array files into the feed's text columns with rescue.
+
+    ``records`` may pass already parsed (for example persisted) records of
+    the same files, so discovery and the read share one parse."""
+    if records is None:
+        records = json_records(spark, paths)
     if discover:
         discover_json_columns(records, schema, min_share)
     known = F.array(*[F.lit(c) for c in schema.columns])

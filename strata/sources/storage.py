@@ -68,6 +68,14 @@ def read_text(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
+def describe_table(spark: SparkSession, path: str, comment: str, layer: str) -> None:
+    """Record a table's comment and quality layer beside its data, in
+    ``_table.json`` (readers skip files starting with an underscore)."""
+    import json
+    write_text(spark, f"{path}/_table.json",
+               json.dumps({"comment": comment, "quality": layer}, ensure_ascii=False))
+
+
 def materialize(df: DataFrame, path: str) -> None:
     """Store a query result, replacing the previous content of ``path``."""
     df.write.mode("overwrite").parquet(path)

@@ -16,11 +16,12 @@ from __future__ import annotations
 
 from typing import Callable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.sources import storage
-from strata.sources.feeds import FeedSchema, read_csv_files, read_json_files
+from strata.sources.feeds import FeedSchema, json_records, read_csv_files, read_json_files
 
 FILE_PATTERNS = {"csv": "*.csv", "json": "*.json"}
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
@@ -55,14 +56,22 @@ class FeedIngest:
         if not paths:
             return
         schema = self.schema()
+        parsed = None
         if self.fmt == "csv":
             rows = read_csv_files(self.spark, paths, schema)
         else:
-            rows = read_json_files(self.spark, paths, schema, min_share=self.min_key_share)
+            # Column discovery and the write share one parse of the batch.
+            parsed = json_records(self.spark, paths).persist(StorageLevel.MEMORY_AND_DISK)
+            rows = read_json_files(self.spark, paths, schema, min_share=self.min_key_share,
+                                   records=parsed)
         storage.write_text(self.spark, self.schema_file, schema.to_text())
         out = rows.withColumn("_ingested_at", F.current_timestamp()).withColumn(
             "_batch", F.lit(batch_id).cast("long"))
-        storage.overwrite_partitions(out, self.table_path, ["_batch"])
+        try:
+            storage.overwrite_partitions(out, self.table_path, ["_batch"])
+        finally:
+            if parsed is not None:
+                parsed.unpersist()
         if self.on_batch_written is not None:
             self.on_batch_written(batch_id)
 
