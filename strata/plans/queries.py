@@ -87,6 +87,9 @@ def fact_sales(spark: SparkSession, folder: str) -> DataFrame:
 class GoldRefresh:
     """Replace the four gold tables from one silver snapshot.
 
+    Each table gets a new published version, so readers switch from the old
+    to the new table in one step.
+
     The silver DataFrames are resolved once, so all four tables read the
     same files; the rule drop counts of the product dimension and the fact
     are available in ``rule_drops`` after :meth:`run`."""
@@ -102,13 +105,13 @@ class GoldRefresh:
     def run(self) -> dict[str, int]:
         gold = Gold.from_silver(self.spark, self.silver, self.observations)
         for name, df in gold.tables().items():
-            storage.materialize(df, f"{self.target}/{name}")
+            storage.publish(df, f"{self.target}/{name}")
         self.rule_drops = {k: o.get for k, o in self.observations.items()}
-        return {name: self.spark.read.parquet(f"{self.target}/{name}").count()
+        return {name: storage.read_current(self.spark, f"{self.target}/{name}").count()
                 for name in gold.tables()}
 
     def gold(self) -> Gold:
-        return Gold(**{n: self.spark.read.parquet(f"{self.target}/{n}")
+        return Gold(**{n: storage.read_current(self.spark, f"{self.target}/{n}")
                        for n in ("dim_cliente", "dim_producto", "dim_fecha", "fact_ventas")})
 
 

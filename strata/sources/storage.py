@@ -1,15 +1,27 @@
-"""Path-based table storage on any Hadoop-compatible file system.
-
-Tables are Parquet folders. Gold tables are replaced whole on refresh
-(``materialize``); incrementally maintained tables are partitioned by a batch
-or bucket column and rewritten partition by partition with dynamic partition
-overwrite, so re-running a batch replaces exactly what it wrote before.
-Small metadata (file listings, markers) goes through the Hadoop FileSystem of
-the session, so the same code works on local disks, HDFS and object stores.
+"""Path-based, write-once table storage on any Hadoop-compatible file system.
+
+Nothing is ever deleted or overwritten. Every write goes to a hidden staging
+folder below the table (``_staging/<id>``; readers skip names starting with
+an underscore) and is then renamed into place:
+
+* ``publish`` adds a new numbered version of a table (``v=<n>``); readers take
+  the highest complete version, so a refresh replaces the table for readers
+  in one step and a reader never sees a half-written table.
+* ``write_partition`` adds one partition (for example ``_batch=<n>``) once; if
+  the partition already exists, an earlier attempt of the same batch
+  committed it and the write is skipped. With deterministic batch contents
+  (a stream replays a batch with the same files) this makes appends
+  exactly-once across crashes and restarts.
+
+Small metadata (file listings, markers, schema records) goes through the
+Hadoop FileSystem of the session.
 """
 
 from __future__ import annotations
 
+import json
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -46,14 +58,17 @@ def list_files(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
     return out
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file (a marker or a schema record), replacing it."""
+def write_text(spark: SparkSession, path: str, text: str) -> bool:
+    """Create a small text file unless it exists; True when written."""
     fs, p = _fs(spark, path)
-    out = fs.create(p, True)
+    if fs.exists(p):
+        return False
+    out = fs.create(p, False)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
+    return True
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:
@@ -70,25 +85,103 @@ def read_text(spark: SparkSession, path: str) -> str | None:
 
 def describe_table(spark: SparkSession, path: str, comment: str, layer: str) -> None:
     """Record a table's comment and quality layer beside its data, in
-    ``_table.json`` (readers skip files starting with an underscore)."""
-    import json
+    ``_table.json``, the first time the table is described."""
     write_text(spark, f"{path}/_table.json",
                json.dumps({"comment": comment, "quality": layer}, ensure_ascii=False))
 
 
-def materialize(df: DataFrame, path: str) -> None:
-    """Store a query result, replacing the previous content of ``path``."""
-    df.write.mode("overwrite").parquet(path)
+def _stage(df: DataFrame, table_path: str, partition_cols: list[str] | None = None) -> str:
+    staging = f"{table_path}/_staging/{uuid.uuid4().hex}"
+    writer = df.write.mode("errorifexists")
+    if partition_cols:
+        writer = writer.partitionBy(*partition_cols)
+    writer.parquet(staging)
+    return staging
+
+
+def _rename(spark: SparkSession, src: str, dst: str) -> bool:
+    fs, s = _fs(spark, src)
+    _, d = _fs(spark, dst)
+    if fs.exists(d):
+        return False
+    fs.mkdirs(d.getParent())
+    return bool(fs.rename(s, d))
+
+
+def write_partition(df: DataFrame, table_path: str, column: str, value) -> bool:
+    """Add partition ``column=value`` to a table once (see module notes).
+    ``df`` must not contain ``column``. True when this call committed it."""
+    spark = df.sparkSession
+    target = f"{table_path}/{column}={value}"
+    if exists(spark, target):
+        return False
+    return _rename(spark, _stage(df, table_path), target)
 
 
-def overwrite_partitions(df: DataFrame, path: str, partition_cols: list[str]) -> None:
-    """Replace only the partitions present in ``df`` (dynamic overwrite)."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition_cols).parquet(path))
+def write_partitions(df: DataFrame, table_path: str, column: str, suffix: str) -> None:
+    """Add a new version of every partition of ``column`` present in ``df``
+    as ``column=<value>/v=<suffix>``; partitions already holding that version
+    are kept (an earlier attempt committed them)."""
+    spark = df.sparkSession
+    staging = _stage(df, table_path, [column])
+    for name in list_names(spark, staging):
+        if name.startswith(f"{column}="):
+            _rename(spark, f"{staging}/{name}", f"{table_path}/{name}/v={suffix}")
+
+
+def _versions(spark: SparkSession, path: str) -> list[int]:
+    out = []
+    for name in list_names(spark, path):
+        if name.startswith("v=") and exists(spark, f"{path}/{name}/_SUCCESS"):
+            out.append(int(name[2:]))
+    return sorted(out)
+
+
+def publish(df: DataFrame, table_path: str) -> int:
+    """Store ``df`` as the next version of the table; returns its number."""
+    spark = df.sparkSession
+    staging = _stage(df, table_path)
+    while True:
+        versions = _versions(spark, table_path)
+        n = (versions[-1] + 1) if versions else 1
+        if _rename(spark, staging, f"{table_path}/v={n}"):
+            return n
+
+
+def current_path(spark: SparkSession, table_path: str) -> str | None:
+    """Folder of the table's latest complete version (None if none)."""
+    versions = _versions(spark, table_path)
+    return f"{table_path}/v={versions[-1]}" if versions else None
+
+
+def read_current(spark: SparkSession, table_path: str) -> DataFrame:
+    """The latest published version of a table."""
+    path = current_path(spark, table_path)
+    if path is None:
+        raise FileNotFoundError(f"no published version of {table_path}")
+    return spark.read.parquet(path)
 
 
 def read_table(spark: SparkSession, path: str, schema=None) -> DataFrame:
+    """A partitioned table, merging the schemas of its partitions."""
     reader = spark.read.option("mergeSchema", "true")
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(path)
+
+
+def read_partition_versions(spark: SparkSession, table_path: str, column: str) -> DataFrame | None:
+    """A table stored with :func:`write_partitions`: for every partition its
+    highest version, read together (``column`` comes from the folder names)."""
+    paths = []
+    for name in list_names(spark, table_path):
+        if not name.startswith(f"{column}="):
+            continue
+        versions = [int(v[2:]) for v in list_names(spark, f"{table_path}/{name}")
+                    if v.startswith("v=")]
+        if versions:
+            paths.append(f"{table_path}/{name}/v={max(versions)}")
+    if not paths:
+        return None
+    df = spark.read.option("basePath", table_path).parquet(*paths)
+    return df.drop("v") if "v" in df.columns else df

@@ -5,11 +5,11 @@ time, so file contents are not read by the listing) discovers files not seen
 by earlier runs; the stream's checkpoint remembers every path taken, so a
 rerun reads nothing new and a file rewritten in place is not taken again.
 Each micro-batch reads its files with :mod:`strata.sources.feeds`, stores
-newly discovered columns in the feed's schema record, adds ``_ingested_at``
-and writes the rows into the bronze partition named after the batch id with
-dynamic partition overwrite. A batch re-run after a crash (same id, same
-files) therefore replaces exactly what it wrote, and each file's rows are
-committed once.
+newly discovered columns in the feed's schema record (one record per batch,
+never rewritten), adds ``_ingested_at`` and adds the rows as the bronze
+partition named after the batch id. A batch re-run after a crash (same id,
+same files) finds its partition committed and skips it, so each file's rows
+are committed exactly once.
 """
 
 from __future__ import annotations
@@ -41,15 +41,18 @@ class FeedIngest:
         self.landing_dir = landing_dir
         self.table_path = table_path
         self.checkpoint = checkpoint
-        self.schema_file = f"{checkpoint}/feed_columns.txt"
+        self.schema_dir = f"{checkpoint}/feed_columns"
         self.base_columns = list(base_columns)
         self.min_key_share = min_key_share
         self.max_files_per_batch = max_files_per_batch
         self.on_batch_written = on_batch_written
 
     def schema(self) -> FeedSchema:
-        return FeedSchema.from_text(storage.read_text(self.spark, self.schema_file),
-                                    self.base_columns)
+        batches = [int(n.split(".")[0]) for n in storage.list_names(self.spark, self.schema_dir)
+                   if n.endswith(".txt")]
+        text = (storage.read_text(self.spark, f"{self.schema_dir}/{max(batches)}.txt")
+                if batches else None)
+        return FeedSchema.from_text(text, self.base_columns)
 
     def _write_batch(self, files: DataFrame, batch_id: int) -> None:
         paths = [r.path for r in files.select("path").collect()]
@@ -64,11 +67,10 @@ class FeedIngest:
             parsed = json_records(self.spark, paths).persist(StorageLevel.MEMORY_AND_DISK)
             rows = read_json_files(self.spark, paths, schema, min_share=self.min_key_share,
                                    records=parsed)
-        storage.write_text(self.spark, self.schema_file, schema.to_text())
-        out = rows.withColumn("_ingested_at", F.current_timestamp()).withColumn(
-            "_batch", F.lit(batch_id).cast("long"))
+        storage.write_text(self.spark, f"{self.schema_dir}/{batch_id}.txt", schema.to_text())
+        out = rows.withColumn("_ingested_at", F.current_timestamp())
         try:
-            storage.overwrite_partitions(out, self.table_path, ["_batch"])
+            storage.write_partition(out, self.table_path, "_batch", batch_id)
         finally:
             if parsed is not None:
                 parsed.unpersist()
