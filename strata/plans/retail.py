@@ -1,6 +1,6 @@
 """The retail model: four raw feeds, their silver tables and the gold star.
 
-Feeds (Spanish column names are the files' contract): ``clientes``
+Feeds (Spanish column names are fixed by the files): ``clientes``
 (customers, CSV), ``productos`` (products, CSV), ``pedidos`` (order headers,
 JSON) and ``detalle_pedidos`` (order lines, JSON). A bronze table holds every
 field as delivered text plus ``_rescued_data`` (content that fit no column),

@@ -1,6 +1,6 @@
 -- Silver and gold tables of the retail model, stated in plain SQL over the
 -- four bronze tables (clientes_raw, productos_raw, pedidos_raw,
--- detalle_pedidos_raw). Used as the common prefix of the reference queries.
+-- detalle_pedidos_raw). Used as the common prefix of the per-query statements.
 WITH
 clientes_typed AS (
   SELECT

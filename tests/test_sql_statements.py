@@ -7,7 +7,7 @@ import duckdb
 import pytest
 
 from strata.plans import audits, queries, reports
-from strata.plans.reference_sql import available, statement
+from strata.plans.sql_statements import available, statement
 from tests.conftest import as_multiset
 
 TABLES = ["clientes_raw", "productos_raw", "pedidos_raw", "detalle_pedidos_raw",
@@ -62,7 +62,7 @@ FAIL_RULES = ("product_id_not_null", "order_id_not_null", "customer_id_not_null"
 
 
 @pytest.mark.parametrize("name", sorted(QUERY_FUNCTIONS))
-def test_query_matches_reference_sql(spark, data_root, name):
+def test_query_matches_sql_statement(spark, data_root, name):
     folder = f"{data_root}/sf0.01"
     got = QUERY_FUNCTIONS[name](spark, folder).collect()
     want = duck(folder, statement(name))
