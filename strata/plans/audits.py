@@ -113,6 +113,16 @@ def quarantine_rejected_rows(spark: SparkSession, folder: str) -> DataFrame:
     return quarantine(Bronze.read(spark, folder))
 
 
+def quarantine_by_reason(spark: SparkSession, folder: str) -> DataFrame:
+    """Quarantined raw rows per table and reason, with the files they came in
+    (a row with several reasons counts once under each)."""
+    q = quarantine(Bronze.read(spark, folder))
+    per_file = q.select("table_name", "landing_file", F.explode("reasons").alias("reason")) \
+        .groupBy("table_name", "reason", "landing_file").agg(F.count(F.lit(1)).alias("n"))
+    return per_file.groupBy("table_name", "reason").agg(
+        F.sum("n").cast("bigint").alias("rows"), F.count(F.lit(1)).alias("files"))
+
+
 def validation_summary(bronze: Bronze) -> DataFrame:
     """Per feed: raw rows, rescued rows removed, rows dropped by rules, kept.
 

@@ -123,6 +123,21 @@ def gold_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame(list(sizes.items()), "table_name string, rows bigint")
 
 
+def gold_rule_drops(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows checked and rule violations of the product dimension and the fact,
+    as observed while the gold refresh wrote them (one row per rule)."""
+    ws = new_workspace(spark, "gold_rule_drops")
+    job = GoldRefresh(spark, Silver.from_bronze(Bronze.read(spark, folder)), f"{ws}/gold")
+    job.run()
+    rows = []
+    for table, metrics in job.rule_drops.items():
+        for rule, n in metrics.items():
+            if rule != "_rows":
+                rows.append((table, rule, int(metrics["_rows"]), int(n)))
+    return spark.createDataFrame(
+        rows, "table_name string, rule_name string, checked_rows bigint, violations bigint")
+
+
 def _long_form(df: DataFrame, report: str, groups: list[str], measures: list[str]) -> DataFrame:
     group = (F.to_json(F.struct(*[F.col(g) for g in groups])) if groups
              else F.lit(None).cast("string"))

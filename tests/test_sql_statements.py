@@ -16,7 +16,7 @@ TABLES = ["clientes_raw", "productos_raw", "pedidos_raw", "detalle_pedidos_raw",
 QUERY_FUNCTIONS = {
     **{n: getattr(queries, n) for n in (
         "silver_customers", "silver_products", "silver_orders", "silver_order_lines",
-        "dim_customer", "dim_product", "dim_calendar", "fact_sales")},
+        "dim_customer", "dim_product", "dim_calendar", "fact_sales", "gold_rule_drops")},
     **{n: getattr(reports, n) for n in (
         "sales_star", "lines_by_channel", "status_mix_by_channel", "monthly_sales_by_segment",
         "lines_by_category", "units_sold", "sales_count", "sales_total", "customers_by_segment",
@@ -31,7 +31,7 @@ QUERY_FUNCTIONS = {
         "customer_version_ties", "customer_segment_changes", "late_arriving_orders",
         "late_arriving_customers", "orphan_order_lines", "lineage_trace_fact_lines",
         "ingest_rescued_rows", "bronze_file_lineage", "ingest_schema_drift",
-        "landing_missing_files", "landing_unexpected_files")},
+        "landing_missing_files", "landing_unexpected_files", "quarantine_by_reason")},
 }
 
 
@@ -55,7 +55,7 @@ RUNS_ON_ODD = {
     "customer_segment_changes", "quality_rule_counts", "rule_violations_by_file",
     "quarantine_rejected_rows", "silver_validation_summary", "ingest_rescued_rows",
     "bronze_file_lineage", "ingest_schema_drift", "landing_missing_files",
-    "landing_unexpected_files",
+    "landing_unexpected_files", "quarantine_by_reason",
 }
 FAIL_RULES = ("product_id_not_null", "order_id_not_null", "customer_id_not_null",
               "order_item_id_not_null")
