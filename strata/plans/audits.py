@@ -267,7 +267,9 @@ def lineage_trace_fact_lines(spark: SparkSession, folder: str) -> DataFrame:
 # ------------------------------------------------------- bronze and landing
 
 def _feed_columns(raw: DataFrame) -> list[str]:
-    return [c for c in raw.columns if c not in ("_rescued_data", *LINEAGE, "_ingested_at")]
+    """Columns delivered by the feed: lineage, rescue and bookkeeping columns
+    (all starting with an underscore, or the lineage pair) are left out."""
+    return [c for c in raw.columns if c not in LINEAGE and not c.startswith("_")]
 
 
 def schema_drift(bronze: Bronze) -> DataFrame:
