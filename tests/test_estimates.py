@@ -94,3 +94,39 @@ def test_demand_forecast_shape(spark, folder):
     assert rows
     assert all(r.forecast_units >= 0 and r.months_used >= 1 for r in rows)
     assert len({r.forecast_month for r in rows}) == 1
+
+
+def test_demand_forecast_matches_least_squares(spark, folder):
+    """Brute force: monthly units per category over the calendar months, a
+    least-squares line through the last 12 months, extended one month."""
+    from strata.plans.reports import sales_model
+    g = gold_from_folder(spark, folder)
+    star = sales_model(g).widened(["fecha", "categoria", "cantidad"]).collect()
+    monthly: dict = {}
+    for r in star:
+        if r.fecha is None:
+            continue
+        t = r.fecha.year * 12 + r.fecha.month
+        key = (r.categoria, t)
+        monthly[key] = monthly.get(key, 0) + r.cantidad
+    t_last = max(t for _, t in monthly)
+    want = {}
+    for cat in {c for c, _ in monthly}:
+        pts = [(t, u) for (c, t), u in monthly.items() if c == cat and t > t_last - 12]
+        if not pts:
+            continue
+        n = len(pts)
+        mt = sum(t for t, _ in pts) / n
+        mu = sum(u for _, u in pts) / n
+        var = sum((t - mt) ** 2 for t, _ in pts)
+        if var == 0:
+            pred = mu
+        else:
+            slope = sum((t - mt) * (u - mu) for t, u in pts) / var
+            pred = mu + slope * (t_last + 1 - mt)
+        want[cat] = max(pred, 0.0)
+    got = {r.categoria: r.forecast_units
+           for r in forecasting.category_demand_forecast(spark, folder).collect()}
+    assert set(got) == set(want)
+    for cat, v in want.items():
+        assert abs(got[cat] - v) <= 1e-6 * max(1.0, abs(v))
