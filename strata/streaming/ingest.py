@@ -19,6 +19,7 @@ from typing import Callable
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from strata.sources import storage
 from strata.sources.feeds import FeedSchema, json_records, read_csv_files, read_json_files
@@ -47,6 +48,18 @@ class FeedIngest:
         self.max_files_per_batch = max_files_per_batch
         self.on_batch_written = on_batch_written
 
+    def table_schema(self) -> StructType:
+        """The bronze table's schema from the feed's column record (no file
+        footers are read): every feed column as text, then rescue, lineage,
+        ingest time and the batch partition."""
+        fields = [StructField(c, StringType()) for c in self.schema().columns]
+        fields += [StructField("_rescued_data", StringType()),
+                   StructField("landing_file", StringType()),
+                   StructField("landed_at", TimestampType()),
+                   StructField("_ingested_at", TimestampType()),
+                   StructField("_batch", LongType())]
+        return StructType(fields)
+
     def schema(self) -> FeedSchema:
         batches = [int(n.split(".")[0]) for n in storage.list_names(self.spark, self.schema_dir)
                    if n.endswith(".txt")]
