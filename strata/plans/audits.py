@@ -84,30 +84,33 @@ def rule_violations_by_file(spark: SparkSession, folder: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("violations")))
 
 
-def quarantine(bronze: Bronze) -> DataFrame:
-    """Every raw row kept out of silver, with the sorted reasons.
-
-    Rescued rows of products, orders and lines have reason ``rescued``;
-    customer and order rows breaking drop rules list the rules broken."""
+def rejected_rows(feed: str, raw: DataFrame) -> DataFrame:
+    """Raw rows of one feed kept out of silver, with the sorted reasons
+    (batch or streaming): rescued rows of products, orders and lines have
+    reason ``rescued``; customer and order rows breaking drop rules list the
+    rules broken. ``record_id`` is the first feed column as delivered."""
+    first = FEED_COLUMNS[feed][0]
     parts = []
-    for feed in FEEDS:
-        raw = bronze.feed(feed)
-        first = FEED_COLUMNS[feed][0]
-        if DROPS_RESCUED[feed]:
-            parts.append(raw.where(F.col("_rescued_data").isNotNull()).select(
-                F.lit(feed).alias("table_name"), "landing_file",
-                F.col(first).alias("record_id"), F.array(F.lit("rescued")).alias("reasons")))
-        drops = _drop_rules(feed)
-        if drops:
-            rows = checked_rows(feed, raw.withColumn("_record_id", F.col(first)),
-                                ["landing_file", "_record_id"])
-            parts.append(rows.select(
-                F.lit(feed).alias("table_name"), "landing_file",
-                F.col("_record_id").alias("record_id"), broken_rules(drops).alias("reasons"))
-                .where(F.size("reasons") > 0))
+    if DROPS_RESCUED[feed]:
+        parts.append(raw.where(F.col("_rescued_data").isNotNull()).select(
+            F.lit(feed).alias("table_name"), "landing_file",
+            F.col(first).alias("record_id"), F.array(F.lit("rescued")).alias("reasons")))
+    drops = _drop_rules(feed)
+    if drops:
+        rows = checked_rows(feed, raw.withColumn("_record_id", F.col(first)),
+                            ["landing_file", "_record_id"])
+        parts.append(rows.select(
+            F.lit(feed).alias("table_name"), "landing_file",
+            F.col("_record_id").alias("record_id"), broken_rules(drops).alias("reasons"))
+            .where(F.size("reasons") > 0))
     return _union(parts)
 
 
+def quarantine(bronze: Bronze) -> DataFrame:
+    """Every raw row kept out of silver, with the sorted reasons."""
+    return _union([rejected_rows(feed, bronze.feed(feed)) for feed in FEEDS])
+
+
 def quarantine_rejected_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Raw records that do not reach silver, with the reasons."""
     return quarantine(Bronze.read(spark, folder))
