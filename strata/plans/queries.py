@@ -94,21 +94,26 @@ class GoldRefresh:
     same files; the rule drop counts of the product dimension and the fact
     are available in ``rule_drops`` after :meth:`run`."""
 
-    def __init__(self, spark: SparkSession, silver_tables: Silver, target: str):
+    def __init__(self, spark: SparkSession, silver_tables: Silver, target: str,
+                 tables: list[str] | None = None):
         self.spark = spark
         self.silver = silver_tables
         self.target = target
+        self.names = tables
         self.observations = {"dim_producto": Observation("dim_producto_rules"),
                              "fact_ventas": Observation("fact_ventas_rules")}
         self.rule_drops: dict[str, dict] = {}
 
     def run(self) -> dict[str, int]:
         gold = Gold.from_silver(self.spark, self.silver, self.observations)
-        for name, df in gold.tables().items():
+        chosen = {n: df for n, df in gold.tables().items()
+                  if self.names is None or n in self.names}
+        for name, df in chosen.items():
             storage.publish(df, f"{self.target}/{name}")
-        self.rule_drops = {k: o.get for k, o in self.observations.items()}
+        self.rule_drops = {k: o.get for k, o in self.observations.items()
+                           if k in chosen}
         return {name: storage.read_current(self.spark, f"{self.target}/{name}").count()
-                for name in gold.tables()}
+                for name in chosen}
 
     def gold(self) -> Gold:
         return Gold(**{n: storage.read_current(self.spark, f"{self.target}/{n}")
