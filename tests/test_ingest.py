@@ -45,17 +45,20 @@ def rows(job):
 
 
 def test_csv_binds_by_header_and_rescues(spark, work):
-    write(f"{work}/landing/feed/a.csv", "id,name,city\n1, Ana ,Lima\n2,Luis,Quito,EXTRA\n")
+    write(f"{work}/landing/feed/a.csv",
+          "id,name,city\n1, Ana ,Lima\n2,Luis,Quito,EXTRA\n5,Short\n")
     write(f"{work}/landing/feed/b.csv", "phone,city,name,id\n555,Cali,Eva,3\n,Cusco,Leo,4\n")
     job = ingest(spark, work, "csv")
     job.run()
     b, got, cols = rows(job)
     assert cols == ["id", "name", "city", "phone"]
     assert got == [("1", " Ana ", "Lima", None), ("2", "Luis", "Quito", None),
-                   ("3", "Eva", "Cali", "555"), ("4", "Leo", "Cusco", None)]
+                   ("3", "Eva", "Cali", "555"), ("4", "Leo", "Cusco", None),
+                   ("5", "Short", None, None)]
     rescued = {r.id: r._rescued_data for r in b.collect()}
     assert rescued["1"] is None and rescued["3"] is None
     assert "EXTRA" in rescued["2"]
+    assert rescued["5"] is not None
 
 
 def test_json_lines_rescue_and_discovery(spark, work):
