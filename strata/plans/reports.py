@@ -30,7 +30,7 @@ from strata.operators.measures import (
     sum_measure,
     top_k,
 )
-from strata.plans.retail import Bronze, Gold, Silver, gold_from_folder
+from strata.plans.retail import Bronze, Gold, Silver, fact_sales, gold_from_folder, silver
 
 COUNT = count_measure("count")
 SUM_TOTAL = sum_measure("SUM_TOTAL", "total_pedido", "decimal(20,2)")
@@ -287,6 +287,26 @@ def orders_outside_calendar(spark: SparkSession, folder: str) -> DataFrame:
         F.sum("SUM_TOTAL").cast("decimal(20,2)").alias("SUM_TOTAL"))
 
 
+def sales_by_payment_method(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines, SUM_TOTAL and units per payment method of the order.
+
+    The method is a column that only later order files carry; silver keeps
+    its fixed columns, so the method rides along from bronze as an extra
+    column of the order rows and is NULL for orders from older files."""
+    b = Bronze.read(spark, folder)
+    s = Silver.from_bronze(b)
+    orders = b.pedidos
+    if "metodo_pago" not in orders.columns:
+        orders = orders.withColumn("metodo_pago", F.lit(None).cast("string"))
+    orders = silver("pedidos", orders, ["metodo_pago"])
+    fact = fact_sales(s.detalle_pedidos, orders, s.clientes, s.productos,
+                      order_keep=["metodo_pago"])
+    return fact.groupBy("metodo_pago").agg(
+        F.count(F.lit(1)).alias("count"),
+        F.sum("total_pedido").cast("decimal(20,2)").alias("SUM_TOTAL"),
+        F.sum("cantidad").cast("bigint").alias("SUM_QTY"))
+
+
 # ------------------------------------------------------ approximate reports
 
 def approx_distinct_buyers_by_month(spark: SparkSession, folder: str,

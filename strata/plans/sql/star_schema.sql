@@ -54,7 +54,7 @@ pedidos_typed AS (
     trim(estado_pedido, ' ') AS estado_pedido,
     CASE WHEN regexp_full_match(total_pedido, '\s*[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)\s*')
          THEN TRY_CAST(trim(total_pedido, E' \t\n\r\f') AS DECIMAL(10,2)) END AS total_pedido,
-    order_id AS raw_id, landing_file, landed_at
+    order_id AS raw_id, metodo_pago, landing_file, landed_at
   FROM pedidos_raw
   WHERE _rescued_data IS NULL
 ),
@@ -144,7 +144,8 @@ fact_candidates AS (
          o.canal_venta, o.estado_pedido, o.total_pedido, l.cantidad, l.precio_unitario,
          l.descuento,
          l.landing_file AS line_landing_file, l.landed_at AS line_landed_at,
-         o.landing_file AS order_landing_file, o.landed_at AS order_landed_at
+         o.landing_file AS order_landing_file, o.landed_at AS order_landed_at,
+         o.metodo_pago
   FROM detalle_pedidos_l l
   JOIN pedidos_l o ON l.order_id = o.order_id
   LEFT JOIN (SELECT DISTINCT customer_id FROM clientes) ck ON o.customer_id = ck.customer_id

@@ -25,7 +25,8 @@ QUERY_FUNCTIONS = {
         "sales_by_supplier", "quarterly_sales_by_category", "sales_by_weekday",
         "channel_share_by_month", "status_by_segment", "order_level_sales_total",
         "top_products_by_units", "top_customers_by_sales", "products_removed_with_sales",
-        "orders_outside_calendar", "customer_registration_cohorts")},
+        "orders_outside_calendar", "customer_registration_cohorts",
+        "sales_by_payment_method")},
     **{n: getattr(audits, n) for n in (
         "quality_rule_counts", "rule_violations_by_file", "quarantine_rejected_rows",
         "silver_validation_summary", "duplicate_order_deliveries", "duplicate_product_rows",
