@@ -61,14 +61,17 @@ def cancellation_pipeline() -> Pipeline:
 def order_cancellation_model(spark: SparkSession, folder: str,
                              model_path: str | None = None) -> DataFrame:
     """Train on orders whose id is not divisible by 5, store the fitted model
-    and score the held-out orders (score = probability of cancellation)."""
+    and score the held-out orders (score = probability of cancellation).
+
+    The model is saved to ``model_path`` (which must not exist yet) or to a
+    fresh folder below the storage root."""
     b = Bronze.read(spark, folder)
     orders = silver("pedidos", b.pedidos, ["landed_at"])
     feats = cancellation_features(orders, dim_customer(silver("clientes", b.clientes)))
     held = (F.col("order_id") % 5) == 0
     model = cancellation_pipeline().fit(feats.where(~held))
     path = model_path or f"{new_workspace(spark, 'cancellation_model')}/model"
-    model.write().overwrite().save(path)
+    model.write().save(path)
     # Score with the stored model, as a separate scoring job would.
     scored = PipelineModel.load(path).transform(feats.where(held))
     return scored.select("order_id",
