@@ -128,3 +128,27 @@ def test_money_matches_python(spark, texts):
         else:
             want.append(None)
     assert got == want
+
+
+int_text = st.one_of(
+    st.integers(min_value=-(2**33), max_value=2**33).map(str),
+    st.tuples(st.sampled_from(["", " ", "  ", "\t"]),
+              st.integers(min_value=-999, max_value=999).map(str),
+              st.sampled_from(["", " ", ".0", "e1", "x"])).map("".join),
+    st.sampled_from(["", "+7", "007", "C-123", "1.5", " - 3"]))
+
+
+@settings(max_examples=20, deadline=None)
+@given(st.lists(int_text, min_size=1, max_size=20))
+def test_int_matches_python(spark, texts):
+    import re
+    from pyspark.sql import functions as F
+    from strata.functions.convert import to_int
+    df = spark.createDataFrame([(t,) for t in texts], "x string")
+    got = [r[0] for r in df.select(to_int(F.col("x"))).collect()]
+    want = []
+    for t in texts:
+        s = t.strip()
+        ok = re.fullmatch(r"[+-]?[0-9]+", s) and -(2**31) <= int(s) < 2**31
+        want.append(int(s) if ok else None)
+    assert got == want
