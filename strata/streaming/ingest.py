@@ -60,6 +60,14 @@ class FeedIngest:
                    StructField("_batch", LongType())]
         return StructType(fields)
 
+    def schema_history(self) -> list[tuple[int, list[str]]]:
+        """(batch id, feed columns known after that batch), oldest first."""
+        batches = sorted(int(n.split(".")[0]) for n in
+                         storage.list_names(self.spark, self.schema_dir) if n.endswith(".txt"))
+        return [(b, FeedSchema.from_text(
+                    storage.read_text(self.spark, f"{self.schema_dir}/{b}.txt"),
+                    self.base_columns).columns) for b in batches]
+
     def schema(self) -> FeedSchema:
         batches = [int(n.split(".")[0]) for n in storage.list_names(self.spark, self.schema_dir)
                    if n.endswith(".txt")]

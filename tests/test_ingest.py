@@ -91,6 +91,11 @@ def test_progress_and_overwrite(spark, work):
     job.run()
     ids = sorted(r.id for r in job.read().collect())
     assert ids == ["1", "2"]
+    write(f"{work}/landing/feed/c.csv", "id,name,city,zone\n3,Eva,Cali,N\n")
+    job.run()
+    history = job.schema_history()
+    assert [cols for _, cols in history] == [COLS, COLS, COLS + ["zone"]]
+    assert job.read().where("id = '1'").first().zone is None
 
 
 def test_restart_commits_each_batch_once(spark, work):
