@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from strata.llm.common import WordHashes, fold, mix, read_documents, stored
 
-BLOCK = 2_000_000  # tokens in a block, unless one document has more
+BLOCK = 1_000_000  # tokens in a block, unless one document has more
 RANGE = 2_000_000  # tokens in the corpus for each hash range
 END, START = np.uint64(1), np.uint64(2)  # marks the end of a text, and the place before its first word
 STEPS = 8  # steps per factor of two that probabilities are rounded to when weights are learned

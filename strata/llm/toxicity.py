@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm.common import fold, read_documents, stored
+from strata.llm.fingerprints import sketch
 
 # Letters that a symbol may stand for in disguised spelling.
 LOOK_ALIKE = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g",
@@ -175,11 +176,14 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, most: int) -> DataFrame:
              .select(F.col("doc_id").cast("long").alias("labelled_id"), F.col("toxic").alias("is_toxic"))
              .where(fold(F.col("labelled_id")) != 0)
              .orderBy(F.xxhash64("labelled_id"), "labelled_id", "is_toxic").limit(most))
-    words = F.split(F.lower("text"), r"\s+")
-    group = F.array_min(F.transform(words, lambda w, i: F.xxhash64(F.slice(words, i + 1, 5))))
+
+    def grouped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            first = [s[0] if len(s) else 0 for s in map(sketch, b.column("text").to_pylist())]
+            yield b.append_column("group", pa.array(np.array(first, np.uint64).view(np.int64)))
     return stored(docs.where("text is not null").join(F.broadcast(drawn), F.col("doc_id") == F.col("labelled_id"))
-                  .select("text", F.col("is_toxic").alias("toxic"), fold(F.col("labelled_id")).alias("fold"),
-                          group.alias("group"))
+                  .select("text", F.col("is_toxic").cast("int").alias("toxic"), fold(F.col("labelled_id")).alias("fold"))
+                  .mapInArrow(grouped, "text string, toxic int, fold int, group long")
                   .dropDuplicates(["group", "toxic"]).drop("group"), "toxicity")
 
 
@@ -197,7 +201,7 @@ def _trait_counts(channel: Channel):
     return run
 
 
-def train(docs: DataFrame, labels: DataFrame, most: int = 50_000) -> Model:
+def train(docs: DataFrame, labels: DataFrame, most: int = 20_000) -> Model:
     """Learn the channel from all documents, and the evidence and weights from
     a sample of at most ``most`` labelled ones. Evidence comes from folds 1 to
     3 and the logistic weights from fold 4, so no document vouches for itself."""
@@ -218,7 +222,7 @@ def train(docs: DataFrame, labels: DataFrame, most: int = 50_000) -> Model:
             yield pa.RecordBatch.from_arrays(
                 [pa.array(map(model.strongest, b.column("text").to_pylist()), pa.list_(pa.float64())),
                  b.column("toxic")], ["x", "toxic"])
-    rows = (sample.where("fold = 4").select("text", F.col("toxic").cast("int").alias("toxic"))
+    rows = (sample.where("fold = 4").select("text", "toxic")
             .mapInArrow(strongest, "x array<double>, toxic int").toArrow())
     y = rows["toxic"].to_numpy()
     if len(set(y)) == 2:
