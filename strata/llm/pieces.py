@@ -26,6 +26,7 @@ from strata.llm.common import read_documents, tokenizer_file
 SPACE = "▁"  # stands for a space in pieces
 SPACE_BYTES = SPACE.encode()
 CACHE = 300_000
+YIELD = 500_000  # tokens after which results are handed on
 
 
 class CharacterMap:
@@ -166,7 +167,7 @@ class Codec:
         if lengths.sum() != len(normal):  # unknown characters have no length of their own
             lengths = np.array([len(p.encode()) for p in self.processor.encode(text, out_type=str)])
         ends = np.cumsum(lengths)
-        return align[ends - lengths], align[ends]
+        return align[ends - lengths].astype(np.int32), align[ends].astype(np.int32)
 
 
 @lru_cache(maxsize=2)
@@ -178,8 +179,8 @@ def encode_texts(docs: DataFrame, model_file: str) -> DataFrame:
     """Encode every document: doc_id, n_tokens, ids (joined by commas),
     begins and ends (byte spans), decoded. The work of :func:`encode_digests`
     with its full results."""
-    return _encode(docs, model_file, "doc_id long, n_tokens long, ids string, begins array<long>, "
-                   "ends array<long>, decoded string", lambda ids, begins, ends, decoded:
+    return _encode(docs, model_file, "doc_id long, n_tokens long, ids string, begins array<int>, "
+                   "ends array<int>, decoded string", lambda ids, begins, ends, decoded:
                    (ids, begins, ends, decoded))
 
 
@@ -189,16 +190,23 @@ def _encode(docs: DataFrame, model_file: str, schema: str, results) -> DataFrame
     names = [part.split()[0] for part in schema.split(", ")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = _codec(model.value)
+        codec, rows, tokens = _codec(model.value), [], 0
         for b in batches:
-            rows = []
-            for text in b.column("text").to_pylist():
-                ids, joined = codec.encode(text or "")
-                begins, ends = codec.spans(text or "", ids)
-                rows.append((len(ids), *results(joined, begins, ends, codec.processor.decode(ids) if ids else "")))
-            columns = [pa.array(c) for c in zip(*rows)] if rows else []
-            if rows:
-                yield pa.RecordBatch.from_arrays([b.column("doc_id"), *columns], names)
+            for doc_id, text in zip(b.column("doc_id").to_pylist(), b.column("text")):
+                text = text.as_py() or ""
+                ids, joined = codec.encode(text)
+                begins, ends = codec.spans(text, ids)
+                rows.append((doc_id, len(ids), *results(joined, begins, ends, codec.processor.decode(ids) if ids else "")))
+                tokens += len(ids)
+                if tokens > YIELD:
+                    yield batch(rows)
+                    rows, tokens = [], 0
+        if rows:
+            yield batch(rows)
+
+    def batch(rows: list[tuple]) -> pa.RecordBatch:
+        first, *columns = zip(*rows)
+        return pa.RecordBatch.from_arrays([pa.array(first, pa.int64()), *map(pa.array, columns)], names)
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(run, schema)
 
 
