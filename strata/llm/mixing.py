@@ -124,7 +124,7 @@ def mix_documents(docs: DataFrame, share: float = 1.5, most: int = 2,
     rows = _sized(docs, F.struct(*[F.col(f"`{c}`") for c in docs.columns]))
     placed, taken, block = _placed(rows, _totals(rows), share, most, slots)
     return (placed.withColumn("block", F.floor(F.col("start") / block))
-            .join(taken, ["source_no", "block"])
+            .join(F.broadcast(taken), ["source_no", "block"])  # ``slots`` rows at most
             .repartitionByRange("slot").sortWithinPartitions("slot", "place")
             .select("doc.*"))
 
