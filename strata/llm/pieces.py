@@ -8,12 +8,10 @@ projects each piece to the bytes of the original text that it stands for.
 
 from __future__ import annotations
 
-import re
 import struct
 from collections.abc import Iterator
 from functools import lru_cache
 from hashlib import sha256
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +23,6 @@ from strata.llm.common import read_documents, tokenizer_file
 
 SPACE = "▁"  # stands for a space in pieces
 SPACE_BYTES = SPACE.encode()
-CACHE = 300_000
 YIELD = 500_000  # tokens after which results are handed on
 
 
@@ -93,12 +90,6 @@ class Codec:
         pieces = [self.processor.id_to_piece(i) for i in range(self.processor.get_piece_size())]
         self.lengths = np.array([1 if self.processor.is_byte(i) else len(p.encode())
                                  for i, p in enumerate(pieces)], dtype=np.int64)
-        # Where no piece runs from a word into the next space, words encode alike
-        # wherever they stand, and each distinct one is encoded once.
-        self.by_word = (not self.map.units and self.dummy_prefix and self.escape and not self.trim
-                        and not any(re.search(f"[^{SPACE}]{SPACE}", p) for p in pieces))
-        self.words: dict[str, tuple[list[int], str]] = {}
-        self.last_space = self.processor.encode("a ")[len(self.processor.encode("a")):]
 
     def read_settings(self, model: bytes) -> None:
         """The normaliser's settings: field 3 of the model."""
@@ -141,24 +132,6 @@ class Codec:
             del out[-len(space):], align[-len(space):]
         return bytes(out), np.array([*align, end], dtype=np.int64)
 
-    def encode(self, text: str) -> tuple[list[int], str]:
-        """Ids of the text, and the same joined by commas."""
-        if not self.by_word:
-            ids = self.processor.encode(text)
-            return ids, ",".join(map(str, ids))
-        if not text:
-            return [], ""
-        words = re.findall(f"{SPACE}*[^{SPACE}]+|{SPACE}+", SPACE + text.replace(" ", SPACE))
-        known = self.words
-        if len(known) > CACHE:
-            known.clear()
-        new = [w for w in set(words) if w not in known]
-        for word, ids in zip(new, self.processor.encode([w[1:] for w in new], num_threads=1)):
-            ids = ids or self.last_space
-            known[word] = ids, ",".join(map(str, ids))
-        parts = [known[w] for w in words]
-        return list(chain.from_iterable(p[0] for p in parts)), ",".join([p[1] for p in parts])
-
     def spans(self, text: str, ids: list[int]) -> tuple[np.ndarray, np.ndarray]:
         """First and end byte of every piece in the original text. Where one
         source character became several pieces, they share its bytes."""
@@ -194,9 +167,10 @@ def _encode(docs: DataFrame, model_file: str, schema: str, results) -> DataFrame
         for b in batches:
             for doc_id, text in zip(b.column("doc_id").to_pylist(), b.column("text")):
                 text = text.as_py() or ""
-                ids, joined = codec.encode(text)
+                ids = codec.processor.encode(text)
                 begins, ends = codec.spans(text, ids)
-                rows.append((doc_id, len(ids), *results(joined, begins, ends, codec.processor.decode(ids) if ids else "")))
+                decoded = codec.processor.decode(ids) if ids else ""
+                rows.append((doc_id, len(ids), *results(",".join(map(str, ids)), begins, ends, decoded)))
                 tokens += len(ids)
                 if tokens > YIELD:
                     yield batch(rows)
