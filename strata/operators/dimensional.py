@@ -95,8 +95,3 @@ def calendar(spark: SparkSession, start: dt.date = dt.date(2000, 1, 1),
         F.dayofweek(d).alias("dia_semana"),
         F.dayofyear(d).alias("dia_anio"),
     )
-
-
-def count_by(df: DataFrame, by: list[str | Column], name: str = "count") -> DataFrame:
-    """Row count per group; NULL forms its own group."""
-    return df.groupBy(*by).agg(F.count(F.lit(1)).alias(name))

@@ -131,10 +131,16 @@ def share_of_total(df: DataFrame, value: str, within: list[str] | None = None,
     """Add ``name`` = value / sum(value) over the rows with the same ``within``
     values (all rows when empty); NULL when that sum is 0 or NULL.
 
-    Meant for aggregated rows (one per group), so the window stays small.
+    The total of all rows is an aggregate joined back as one row, so no task
+    receives every group.
     """
-    w = Window.partitionBy(*(within or []))
-    total = F.sum(F.col(value)).over(w)
+    if within:
+        total = F.sum(F.col(value)).over(Window.partitionBy(*within))
+    else:
+        columns = df.columns
+        df = df.join(F.broadcast(df.agg(F.sum(value).alias("_total"))))
+        share = F.try_divide(F.col(value).cast("double"), F.col("_total").cast("double"))
+        return df.select(*columns, share.alias(name))
     share = F.try_divide(F.col(value).cast("double"), total.cast("double"))
     return df.withColumn(name, share)
 

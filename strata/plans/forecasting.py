@@ -78,14 +78,14 @@ def order_cancellation_model(spark: SparkSession, folder: str,
                          vector_to_array("probability")[1].cast("double").alias("score"))
 
 
-def category_demand_forecast(spark: SparkSession, folder: str, history: int = 12) -> DataFrame:
+def category_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Next month's units sold per product category.
 
     Monthly units per category come from the sales dataset (calendar month
     of the order date, so dates outside the calendar are left out; category
-    from the product dimension, removed products under NULL). For each category a least-squares line through its last
-    ``history`` months is extended one month past the latest month in the
-    data; negative forecasts are floored at 0. Columns: categoria,
+    from the product dimension, removed products under NULL). For each category
+    a least-squares line through all its months is extended one month past the
+    latest month in the data; negative forecasts are floored at 0. Columns: categoria,
     forecast_month, forecast_units, last_month_units, trend_per_month,
     months_used.
     """
@@ -95,7 +95,7 @@ def category_demand_forecast(spark: SparkSession, folder: str, history: int = 12
     idx = (F.year("mes") * 12 + F.month("mes")).alias("t")
     monthly = monthly.select("categoria", "mes", idx, F.col("SUM_QTY").alias("units"))
     last = monthly.agg(F.max("t").alias("t_last"))
-    recent = monthly.join(F.broadcast(last), F.col("t") > F.col("t_last") - history)
+    recent = monthly.join(F.broadcast(last))
     w = Window.partitionBy("categoria").orderBy(F.col("t").desc())
     recent = recent.withColumn("_rn", F.row_number().over(w))
     fit = recent.groupBy("categoria", "t_last").agg(

@@ -38,7 +38,6 @@ from strata.functions.predicates import (
 )
 from strata.operators.dimensional import calendar, latest_per_key, lookup_key, one_per_key
 from strata.operators.quality import DROP, FAIL, Rule, enforce
-from strata.sources.storage import spread_small_scan
 
 # Feed name -> bronze table name.
 BRONZE_TABLES = {
@@ -61,6 +60,8 @@ FEED_COLUMNS = {
     "detalle_pedidos": ["order_item_id", "order_id", "product_id", "cantidad",
                         "precio_unitario", "descuento"],
 }
+# Keys of the JSON feeds that are kept as rescued content, not as columns.
+RESCUED_KEYS = {"pedidos": ["cupon"], "detalle_pedidos": ["nota"]}
 FEED_FORMAT = {"clientes": "csv", "productos": "csv", "pedidos": "json",
                "detalle_pedidos": "json"}
 
@@ -282,17 +283,10 @@ class Bronze:
     detalle_pedidos: DataFrame
 
     @classmethod
-    def read(cls, spark: SparkSession, folder: str, suffix: str = ".parquet",
-             spread: bool = True) -> "Bronze":
-        """Read ``<folder>/<bronze table><suffix>`` for each feed.
-
-        With ``spread``, a table that scans in fewer partitions than the
-        cluster's parallelism is spread over that many tasks first."""
-        tables = {f: spark.read.parquet(f"{folder}/{t}{suffix}")
-                  for f, t in BRONZE_TABLES.items()}
-        if spread:
-            tables = {f: spread_small_scan(df) for f, df in tables.items()}
-        return cls(**tables)
+    def read(cls, spark: SparkSession, folder: str, suffix: str = ".parquet") -> "Bronze":
+        """Read ``<folder>/<bronze table><suffix>`` for each feed."""
+        return cls(**{f: spark.read.parquet(f"{folder}/{t}{suffix}")
+                      for f, t in BRONZE_TABLES.items()})
 
     def feed(self, name: str) -> DataFrame:
         return getattr(self, name)

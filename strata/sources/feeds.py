@@ -13,13 +13,14 @@ with that layout as schema, then aligns every layout to the feed's columns
 by name. Rows with more or fewer fields than the header keep the fields that
 fit and put the whole line in ``_rescued_data``.
 
-JSON: files hold one array of flat objects, one object per line (or a whole
-array on one line). Lines are parsed independently as
-``array<map<string,string>>``, so a file is split across tasks like any text
-file and one broken record never hides the others: a line that does not
-parse is rescued whole. Keys that are not columns of the feed go to
-``_rescued_data`` as a JSON object. Values are kept as text; JSON numbers
-are rendered from their parsed value.
+JSON: files hold flat objects in any layout. Lines are parsed independently
+as ``array<map<string,string>>``, so a file with one record per line, or a
+whole array on one line, is split across tasks like any text file and one
+broken record never hides the others: a line that does not parse is rescued
+whole. A file none of whose lines parses is pretty-printed and is parsed as
+one text. Every key becomes a column with its first record, except those the
+feed is told to rescue; these go to ``_rescued_data`` as a JSON object. Values
+are kept as delivered, bare numbers included.
 """
 
 from __future__ import annotations
@@ -49,7 +50,7 @@ def _open_binary(path: str):
         local = path[len("file:"):]
         while local.startswith("//"):
             local = local[1:]
-        return open(local, "rb")
+        return open(local, "rb", buffering=0)
     import pyarrow.fs as pafs
     uri = path.replace("s3a://", "s3://", 1)
     fs, rel = pafs.FileSystem.from_uri(uri)
@@ -61,8 +62,7 @@ def _first_line_batches(batches):
         heads = []
         for p in pdf["path"]:
             with _open_binary(p) as fh:
-                chunk = fh.read(1 << 20)
-            line = chunk.split(b"\n", 1)[0].rstrip(b"\r").decode("utf-8")
+                line = io.BufferedReader(fh).readline().rstrip(b"\r\n").decode("utf-8")
             heads.append(line.lstrip("\ufeff"))
         yield pd.DataFrame({"path": pdf["path"], "header": heads})
 
@@ -149,10 +149,14 @@ def read_csv_files(spark: SparkSession, paths: list[str], schema: FeedSchema,
                         + [StructField("_corrupt", StringType())])
         df = (spark.read.schema(st).option("header", True).option("mode", "PERMISSIVE")
               .option("columnNameOfCorruptRecord", "_corrupt").option("multiLine", False)
+              .option("escape", '"')
               .csv(files))
-        by_name = {c: F.col(read_names[i]) for i, c in enumerate(cols) if schema.known(c)}
-        rescued = [(c, F.col(read_names[i])) for i, c in enumerate(cols)
-                   if not schema.known(c)] + [("_line", F.col("_corrupt"))]
+        first = {c: i for i, c in reversed(list(enumerate(cols)))}
+        by_name = {c: F.col(read_names[i]) for c, i in first.items() if schema.known(c)}
+        # A name the header repeats is rescued under its position.
+        rescued = [(c if first[c] == i else f"{c} ({i + 1})", F.col(read_names[i]))
+                   for i, c in enumerate(cols) if not schema.known(c) or first[c] != i]
+        rescued.append(("_line", F.col("_corrupt")))
         parts.append(df.select(
             *[by_name.get(c, F.lit(None).cast("string")).alias(c) for c in schema.columns],
             _rescue(rescued).alias("_rescued_data"), *_lineage()))
@@ -168,37 +172,46 @@ RECORDS = "array<map<string,string>>"
 # Array punctuation before and after the record(s) of one line.
 _LEAD = r"^[\s,\[]+"
 _TRAIL = r"[\s,\]]+$"
+# A key and its bare number. Quotes inside a text are escaped, so this never
+# matches there.
+_BARE_NUMBER = r'''([{,]\s*"[^"\\]*"\s*:\s*)(-?[0-9][0-9.eE+-]*)(?=\s*[,}])'''
+
+
+def _parse_records(body: Column) -> Column:
+    """Records of a JSON text, numbers kept as written; NULL if it is broken."""
+    quoted = F.regexp_replace(body, _BARE_NUMBER, '$1"$2"')
+    return F.from_json(F.concat(F.lit("["), quoted, F.lit("]")), RECORDS)
 
 
 def json_records(spark: SparkSession, paths: list[str]) -> DataFrame:
     """One row per JSON record: ``record`` (map of key to text, NULL when
     the line does not parse), ``_line`` (the raw text) and lineage."""
-    lines = spark.read.text(paths).select("value", *_lineage(),
-                                          F.col("_metadata.file_path").alias("_path"))
-    body = F.regexp_replace(F.regexp_replace("value", _LEAD, ""), _TRAIL, "")
-    parsed = lines.select(body.alias("_line"), "landing_file", "landed_at", "_path",
-                          F.from_json(F.concat(F.lit("["), body, F.lit("]")), RECORDS)
-                          .alias("_records")).where(F.length("_line") > 0)
-    return parsed.select("_line", "landing_file", "landed_at", "_path",
-                         F.explode_outer(F.when(F.col("_records").isNull(),
-                                                F.array(F.lit(None).cast("map<string,string>")))
-                                         .otherwise(F.col("_records"))).alias("record"))
-
-
-def discover_json_columns(records: DataFrame, schema: FeedSchema, min_share: float) -> list[str]:
-    """Add keys carried by at least ``min_share`` of some file's records to
-    ``schema``; rarer keys stay rescued content. Returns the added names."""
-    keyed = records.where(F.col("record").isNotNull())
-    per_file = keyed.groupBy("_path").agg(F.count(F.lit(1)).alias("n"))
-    per_key = keyed.select("_path", F.explode(F.map_keys("record")).alias("k")).groupBy(
-        "_path", "k").agg(F.count(F.lit(1)).alias("c"))
-    frequent = (per_key.join(per_file, "_path").where(F.col("c") >= F.col("n") * min_share)
-                .groupBy("k").agg(F.min("_path").alias("_p")).orderBy("_p", "k"))
-    return schema.add([r.k for r in frequent.collect()])
+    def parsed(texts: DataFrame) -> DataFrame:
+        body = F.regexp_replace(F.regexp_replace("value", _LEAD, ""), _TRAIL, "")
+        return (texts.select(body.alias("_line"), *_lineage(), F.col("_metadata.file_path").alias("_path"))
+                .where(F.length("_line") > 0).withColumn("_records", _parse_records(F.col("_line"))))
+
+    lines = parsed(spark.read.text(paths))
+    by_line = lines.groupBy("_path").agg(F.count("_records").alias("good")).where("good = 0")
+    unread = [r["_path"] for r in by_line.collect()]
+    if unread:
+        whole = parsed(spark.read.text(unread, wholetext=True)).where(F.col("_records").isNotNull())
+        lines = lines.join(whole.select("_path"), "_path", "left_anti").unionByName(whole)
+    missing = F.array(F.lit(None).cast("map<string,string>"))
+    return lines.select("_line", "landing_file", "landed_at", "_path",
+                        F.explode_outer(F.coalesce("_records", missing)).alias("record"))
+
+
+def discover_json_columns(records: DataFrame, schema: FeedSchema, rescue: list[str]) -> list[str]:
+    """Add every key that the records carry to ``schema``, but for those named
+    in ``rescue``. Returns the added names."""
+    keys = (records.select("_path", F.explode(F.map_keys("record")).alias("k"))
+            .groupBy("k").agg(F.min("_path").alias("_p")).orderBy("_p", "k"))
+    return schema.add([r.k for r in keys.collect() if r.k not in rescue])
 
 
 def read_json_files(spark: SparkSession, paths: list[str], schema: FeedSchema,
-                    discover: bool = True, min_share: float = 0.5,
+                    discover: bool = True, rescue: list[str] | None = None,
                     records: DataFrame | None = None) -> DataFrame:
     """Read JSON array files into the feed's text columns with rescue.
 
@@ -207,7 +220,7 @@ def read_json_files(spark: SparkSession, paths: list[str], schema: FeedSchema,
     if records is None:
         records = json_records(spark, paths)
     if discover:
-        discover_json_columns(records, schema, min_share)
+        discover_json_columns(records, schema, rescue or [])
     known = F.array(*[F.lit(c) for c in schema.columns])
     extra = F.map_filter("record", lambda k, v: ~F.array_contains(known, k))
     rescued = F.when(

@@ -146,6 +146,8 @@ def publish(df: DataFrame, table_path: str) -> int:
         n = (versions[-1] + 1) if versions else 1
         if _rename(spark, staging, f"{table_path}/v={n}"):
             return n
+        if not exists(spark, f"{table_path}/v={n}"):
+            raise OSError(f"the file system refused to rename {staging} to {table_path}/v={n}")
 
 
 def current_path(spark: SparkSession, table_path: str) -> str | None:
@@ -162,19 +164,6 @@ def read_current(spark: SparkSession, table_path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def spread_small_scan(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer partitions than the cluster's default
-    parallelism (a few unsplittable files) over that many tasks.
-
-    Large inputs already scan in many partitions and pass through untouched,
-    so no shuffle is added at scale; small ones get every core for the
-    conversion and rule work that follows."""
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target)
-
-
 def read_table(spark: SparkSession, path: str, schema=None) -> DataFrame:
     """A partitioned table, merging the schemas of its partitions."""
     reader = spark.read.option("mergeSchema", "true")

@@ -32,7 +32,7 @@ class FeedIngest:
     """Ingest one feed's landing folder into its bronze table."""
 
     def __init__(self, spark: SparkSession, fmt: str, landing_dir: str, table_path: str,
-                 checkpoint: str, base_columns: list[str], min_key_share: float = 0.5,
+                 checkpoint: str, base_columns: list[str], rescue_keys: list[str] | None = None,
                  max_files_per_batch: int | None = None,
                  on_batch_written: Callable[[int], None] | None = None):
         if fmt not in FILE_PATTERNS:
@@ -44,7 +44,7 @@ class FeedIngest:
         self.checkpoint = checkpoint
         self.schema_dir = f"{checkpoint}/feed_columns"
         self.base_columns = list(base_columns)
-        self.min_key_share = min_key_share
+        self.rescue_keys = list(rescue_keys or [])
         self.max_files_per_batch = max_files_per_batch
         self.on_batch_written = on_batch_written
 
@@ -86,7 +86,7 @@ class FeedIngest:
         else:
             # Column discovery and the write share one parse of the batch.
             parsed = json_records(self.spark, paths).persist(StorageLevel.MEMORY_AND_DISK)
-            rows = read_json_files(self.spark, paths, schema, min_share=self.min_key_share,
+            rows = read_json_files(self.spark, paths, schema, rescue=self.rescue_keys,
                                    records=parsed)
         storage.write_text(self.spark, f"{self.schema_dir}/{batch_id}.txt", schema.to_text())
         out = rows.withColumn("_ingested_at", F.current_timestamp())

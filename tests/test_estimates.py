@@ -112,7 +112,7 @@ def test_demand_forecast_matches_least_squares(spark, folder):
     t_last = max(t for _, t in monthly)
     want = {}
     for cat in {c for c, _ in monthly}:
-        pts = [(t, u) for (c, t), u in monthly.items() if c == cat and t > t_last - 12]
+        pts = [(t, u) for (c, t), u in monthly.items() if c == cat]
         if not pts:
             continue
         n = len(pts)

@@ -69,7 +69,7 @@ def test_json_lines_rescue_and_discovery(spark, work):
         ',{"id": 3, "name": "tru',
         ',{"id":"4","Name":"Eva","city":"Cali","pay":"card"}',
         "]"]))
-    job = ingest(spark, work, "json")
+    job = ingest(spark, work, "json", rescue_keys=["coupon"])
     job.run()
     b, got, cols = rows(job)
     assert cols == ["id", "name", "city", "pay"]
@@ -128,3 +128,33 @@ def test_delivery_check(spark, work):
     with pytest.raises(MissingFilesError) as err:
         require_delivery(missing_files(expected, listing))
     assert err.value.paths == ["landing/absent/x.csv", "landing/feed/c.csv"]
+
+
+def test_csv_quotes_and_repeated_names(spark, work):
+    write(f"{work}/landing/feed/a.csv", 'id,name,city,name\n1,"say ""hi"", ok",Lima,twice\n')
+    job = ingest(spark, work, "csv")
+    job.run()
+    (row,) = job.read().collect()
+    assert (row.id, row.name, row.city) == ("1", 'say "hi", ok', "Lima")
+    assert json.loads(row._rescued_data)["name (4)"] == "twice"
+
+
+def test_json_layouts_keep_text_and_every_new_key(spark, work):
+    records = [{"id": "1", "name": 'a, "id": 5, b'}, {"id": 12345678.90, "name": "x"}]
+    text = json.dumps(records).replace("12345678.9", "12345678.90")
+    write(f"{work}/landing/feed/one_line.json", text)
+    write(f"{work}/landing/feed/pretty.json",
+          json.dumps(records, indent=2).replace("12345678.9", "1000.10"))
+    write(f"{work}/landing/feed/rare.json", "\n".join(
+        ["["] + [f',{{"id":{i},"name":"n"}}' for i in range(10, 19)] + [',{"id":19,"zone":"N"}', "]"]))
+    for batch in (None, 1):
+        place = f"{work}/{batch}"
+        job = FeedIngest(spark, "json", f"{work}/landing/feed", f"{place}/bronze", f"{place}/_checkpoints",
+                         COLS, max_files_per_batch=batch)
+        job.run()
+        b, got, cols = rows(job)
+        assert cols == ["id", "name", "city", "zone"]
+        ids = [r[0] for r in got]
+        assert sorted(ids) == sorted(["1", "1", "1000.10", "12345678.90", *map(str, range(10, 20))])
+        assert got[0][1] == 'a, "id": 5, b' and [r[0] for r in got if r[3] == "N"] == ["19"]
+        assert b.where("_rescued_data is not null").count() == 0

@@ -1,27 +1,11 @@
-"""Generic operators: scan spreading, key lookups, shares and top-k."""
+"""Generic operators: key lookups, shares and top-k."""
 
 from __future__ import annotations
 
-import tempfile
-
 from pyspark.sql import functions as F
 
 from strata.operators.dimensional import lookup_key, one_per_key
 from strata.operators.measures import share_of_total, top_k
-from strata.sources.storage import spread_small_scan
-
-
-def test_spread_only_narrow_scans(spark):
-    path = tempfile.mkdtemp(prefix="strata-spread-") + "/t"
-    parallelism = spark.sparkContext.defaultParallelism
-    spark.range(0, 1000, numPartitions=parallelism * 2).write.parquet(path)
-    wide = spark.read.option("maxPartitionBytes", 1).parquet(path)
-    assert wide.rdd.getNumPartitions() >= parallelism
-    assert spread_small_scan(wide) is wide
-    narrow = spark.read.parquet(path).coalesce(1)
-    spread = spread_small_scan(narrow)
-    assert spread.rdd.getNumPartitions() == parallelism
-    assert spread.count() == 1000
 
 
 def test_lookups_never_multiply_rows(spark):
