@@ -1,12 +1,13 @@
 """Named measures over a star schema, evaluated with pre-aggregation.
 
 A :class:`Measure` is decomposable: a partial aggregate computed at fact grain
-and a merge that combines partials. :func:`summarize` groups the fact by the
-fact-side columns it needs plus the keys of the dimensions the grouping uses,
-joins only those dimensions to that (much smaller) pre-aggregate, and merges.
-A hot key (one customer or product with a large share of the lines) is thus
-collapsed on every map task before any join shuffle, and dimensions no
-grouping column needs are never joined.
+and a merge that combines partials. :meth:`StarModel.summarize` joins only the
+dimensions its grouping needs. Bounded ones (the calendar) are joined first, by
+broadcast, so the fact is grouped by month rather than by day. One large
+dimension is joined after the fact has been grouped by its key: a hot key (one
+customer with a large share of the lines) is collapsed on every map task before
+the join. Two or more are joined before grouping, since pairs of their keys are
+nearly as many as the fact's rows and grouping by them would gain nothing.
 """
 
 from __future__ import annotations
@@ -115,13 +116,24 @@ class StarModel:
         if not dims:
             out = self.fact.groupBy(*[e.alias(a) for a, e, _ in groups])
             return out.agg(*[m.direct() for m in measures])
-        fact_cols = [c for c in dict.fromkeys(used) if self.dimension_of(c) is None]
-        pre_keys = list(dict.fromkeys(fact_cols + [d.fact_key for d in dims]))
-        pre = self.fact.groupBy(*pre_keys).agg(
-            *[m.partial().alias(f"_p_{i}") for i, m in enumerate(measures)])
+        large = [d for d in dims if not d.bounded]
+        rows = self.fact
         for d in dims:
-            pre = d.joined_to(pre, [a for a in d.attributes if a in used])
-        out = pre.groupBy(*[e.alias(a) for a, e, _ in groups])
+            if d.bounded or len(large) > 1:
+                rows = d.joined_to(rows, [a for a in d.attributes if a in used])
+        if len(large) != 1:
+            return rows.groupBy(*[e.alias(a) for a, e, _ in groups]).agg(*[m.direct() for m in measures])
+        last = large[0]
+        waits = [any(c in last.attributes for c in cols) for _, _, cols in groups]
+        ready = [e.alias(f"_g_{i}") for i, (_, e, _) in enumerate(groups) if not waits[i]]
+        carried = dict.fromkeys([last.fact_key] + [
+            c for wait, (_, _, cols) in zip(waits, groups) if wait
+            for c in cols if c not in last.attributes])
+        pre = rows.groupBy(*ready, *carried).agg(
+            *[m.partial().alias(f"_p_{i}") for i, m in enumerate(measures)])
+        pre = last.joined_to(pre, [a for a in last.attributes if a in used])
+        out = pre.groupBy(*[(e if waits[i] else F.col(f"_g_{i}")).alias(a)
+                            for i, (a, e, _) in enumerate(groups)])
         return out.agg(*[m.merge(F.col(f"_p_{i}")).alias(m.name)
                          for i, m in enumerate(measures)])
 
@@ -131,16 +143,13 @@ def share_of_total(df: DataFrame, value: str, within: list[str] | None = None,
     """Add ``name`` = value / sum(value) over the rows with the same ``within``
     values (all rows when empty); NULL when that sum is 0 or NULL.
 
-    The total of all rows is an aggregate joined back as one row, so no task
+    The total of all rows is a scalar subquery over the aggregate, so no task
     receives every group.
     """
     if within:
         total = F.sum(F.col(value)).over(Window.partitionBy(*within))
     else:
-        columns = df.columns
-        df = df.join(F.broadcast(df.agg(F.sum(value).alias("_total"))))
-        share = F.try_divide(F.col(value).cast("double"), F.col("_total").cast("double"))
-        return df.select(*columns, share.alias(name))
+        total = df.agg(F.sum(value)).scalar()
     share = F.try_divide(F.col(value).cast("double"), total.cast("double"))
     return df.withColumn(name, share)
 

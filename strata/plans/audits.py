@@ -38,6 +38,8 @@ from strata.plans.retail import (
     silver,
 )
 from strata.operators.dimensional import lookup_key, one_per_key
+from strata.session import new_workspace
+from strata.sources.storage import publish, read_current
 
 
 def _union(dfs: list[DataFrame]) -> DataFrame:
@@ -112,8 +114,11 @@ def quarantine(bronze: Bronze) -> DataFrame:
 
 
 def quarantine_rejected_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Raw records that do not reach silver, with the reasons."""
-    return quarantine(Bronze.read(spark, folder))
+    """Raw records that do not reach silver, with the reasons, stored as the
+    quarantine table."""
+    table = f"{new_workspace(spark, 'quarantine')}/quarantine"
+    publish(quarantine(Bronze.read(spark, folder)), table)
+    return read_current(spark, table)
 
 
 def quarantine_by_reason(spark: SparkSession, folder: str) -> DataFrame:

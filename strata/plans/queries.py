@@ -7,6 +7,8 @@ fresh workspace in the session's shared checkpoint folder.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,9 +21,6 @@ from strata.plans.retail import (
     Gold,
     Silver,
     dim_calendar as calendar_table,
-    dim_customer as customer_dimension,
-    dim_product as product_dimension,
-    fact_sales as sales_fact,
     silver,
 )
 from strata.session import new_workspace
@@ -59,15 +58,14 @@ def silver_order_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dim_customer(spark: SparkSession, folder: str) -> DataFrame:
-    """Latest valid version of each customer."""
-    return customer_dimension(silver("clientes", Bronze.read(spark, folder).clientes))
+    """Latest valid version of each customer, stored as the dimension table."""
+    return _refreshed(spark, folder, "dim_cliente")
 
 
 def dim_product(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per product, then the price and stock rules (rows dropped are
-    counted per rule when the query runs)."""
-    s = silver("productos", Bronze.read(spark, folder).productos)
-    return product_dimension(s, Observation("dim_producto_rules"))
+    """One row per product that passes the price and stock rules, stored as the
+    dimension table beside the number of rows each rule dropped."""
+    return _refreshed(spark, folder, "dim_producto")
 
 
 def dim_calendar(spark: SparkSession, folder: str) -> DataFrame:
@@ -76,10 +74,9 @@ def dim_calendar(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fact_sales(spark: SparkSession, folder: str) -> DataFrame:
-    """The sales fact at order-line grain, counting rows dropped per rule."""
-    s = Silver.from_bronze(Bronze.read(spark, folder))
-    return sales_fact(s.detalle_pedidos, s.pedidos, s.clientes, s.productos,
-                      Observation("fact_ventas_rules"))
+    """The sales fact at order-line grain, stored as the fact table beside the
+    number of rows each rule dropped."""
+    return _refreshed(spark, folder, "fact_ventas")
 
 
 # ------------------------------------------------------------------- refresh
@@ -92,7 +89,8 @@ class GoldRefresh:
 
     The silver DataFrames are resolved once, so all four tables read the
     same files; the rule drop counts of the product dimension and the fact
-    are available in ``rule_drops`` after :meth:`run`."""
+    are available in ``rule_drops`` after :meth:`run`, and stay beside each
+    table in ``_rule_drops/<version>.json``."""
 
     def __init__(self, spark: SparkSession, silver_tables: Silver, target: str,
                  tables: list[str] | None = None):
@@ -108,10 +106,13 @@ class GoldRefresh:
         gold = Gold.from_silver(self.spark, self.silver, self.observations)
         chosen = {n: df for n, df in gold.tables().items()
                   if self.names is None or n in self.names}
-        for name, df in chosen.items():
-            storage.publish(df, f"{self.target}/{name}")
+        versions = {name: storage.publish(df, f"{self.target}/{name}")
+                    for name, df in chosen.items()}
         self.rule_drops = {k: o.get for k, o in self.observations.items()
                            if k in chosen}
+        for name, drops in self.rule_drops.items():
+            storage.write_text(self.spark, f"{self.target}/{name}/_rule_drops/{versions[name]}.json",
+                               json.dumps(drops))
         return {name: storage.read_current(self.spark, f"{self.target}/{name}").count()
                 for name in chosen}
 
@@ -120,6 +121,13 @@ class GoldRefresh:
                        for n in ("dim_cliente", "dim_producto", "dim_fecha", "fact_ventas")})
 
 
+def _refreshed(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """Refresh one gold table from the folder's bronze tables and read it."""
+    target = f"{new_workspace(spark, table)}/gold"
+    GoldRefresh(spark, Silver.from_bronze(Bronze.read(spark, folder)), target, [table]).run()
+    return storage.read_current(spark, f"{target}/{table}")
+
+
 def gold_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Write the four gold tables from the current silver data; report sizes."""
     ws = new_workspace(spark, "gold_refresh")

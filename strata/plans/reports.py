@@ -165,10 +165,11 @@ def sales_summary(spark: SparkSession, folder: str, by: list[str] | None = None)
     return sales_summary_of(_model(spark, folder), by if by is not None else ["pais", "categoria"])
 
 
-def customers_by_segment(spark: SparkSession, folder: str) -> DataFrame:
-    """Customers in the dimension per segment."""
+def customers_by_segment(spark: SparkSession, folder: str,
+                         by: list[str] | None = None) -> DataFrame:
+    """Customers in the dimension, grouped by chosen columns (default: segmento)."""
     g = gold_from_folder(spark, folder)
-    return g.dim_cliente.groupBy("segmento").agg(F.count(F.lit(1)).alias("count"))
+    return g.dim_cliente.groupBy(*(["segmento"] if by is None else by)).agg(F.count(F.lit(1)).alias("count"))
 
 
 def days_by_quarter(spark: SparkSession, folder: str) -> DataFrame:
@@ -177,10 +178,11 @@ def days_by_quarter(spark: SparkSession, folder: str) -> DataFrame:
     return g.dim_fecha.groupBy("anio", "trimestre").agg(F.count(F.lit(1)).alias("count"))
 
 
-def products_by_category(spark: SparkSession, folder: str) -> DataFrame:
-    """Products in the dimension per category."""
+def products_by_category(spark: SparkSession, folder: str,
+                         by: list[str] | None = None) -> DataFrame:
+    """Products in the dimension, grouped by chosen columns (default: categoria)."""
     g = gold_from_folder(spark, folder)
-    return g.dim_producto.groupBy("categoria").agg(F.count(F.lit(1)).alias("count"))
+    return g.dim_producto.groupBy(*(["categoria"] if by is None else by)).agg(F.count(F.lit(1)).alias("count"))
 
 
 def customer_registration_cohorts(spark: SparkSession, folder: str) -> DataFrame:

@@ -27,6 +27,10 @@ from strata.sources.feeds import FeedSchema, json_records, read_csv_files, read_
 FILE_PATTERNS = {"csv": "*.csv", "json": "*.json"}
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
+# A long backlog is taken in batches of about this size, so that no batch has to
+# be held whole. Every file is taken all the same.
+BATCH_BYTES = 64 << 30
+
 
 class FeedIngest:
     """Ingest one feed's landing folder into its bronze table."""
@@ -106,6 +110,8 @@ class FeedIngest:
                   .option("maxFileAge", "36500d"))
         if self.max_files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.max_files_per_batch)
+        else:
+            reader = reader.option("maxBytesPerTrigger", BATCH_BYTES)
         files = reader.load(self.landing_dir).select("path", "modificationTime", "length")
         query = (files.writeStream.foreachBatch(self._write_batch)
                  .option("checkpointLocation", f"{self.checkpoint}/stream")

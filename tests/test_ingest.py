@@ -139,6 +139,16 @@ def test_csv_quotes_and_repeated_names(spark, work):
     assert json.loads(row._rescued_data)["name (4)"] == "twice"
 
 
+def test_a_backlog_larger_than_a_batch_is_taken_whole(spark, work, monkeypatch):
+    monkeypatch.setattr("strata.streaming.ingest.BATCH_BYTES", 1)
+    for i in range(3):
+        write(f"{work}/landing/feed/{i}.csv", f"id,name,city\n{i},n,c\n")
+    job = ingest(spark, work, "csv")
+    job.run()
+    got = job.read().select("id", "_batch").collect()
+    assert sorted(r.id for r in got) == ["0", "1", "2"] and len({r["_batch"] for r in got}) == 3
+
+
 def test_json_layouts_keep_text_and_every_new_key(spark, work):
     records = [{"id": "1", "name": 'a, "id": 5, b'}, {"id": 12345678.90, "name": "x"}]
     text = json.dumps(records).replace("12345678.9", "12345678.90")
