@@ -8,6 +8,7 @@ fresh workspace in the session's shared checkpoint folder.
 from __future__ import annotations
 
 import json
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -182,32 +183,35 @@ def dashboard_refresh(spark: SparkSession, folder: str) -> DataFrame:
 
 # ------------------------------------------------------ incremental upkeep
 
-def _landing_batches(raw: DataFrame) -> list[str]:
-    """Landing files of a bronze table in landing order (file names only)."""
-    files = raw.groupBy("landing_file").agg(F.min("landed_at").alias("t"))
-    return [r.landing_file for r in files.orderBy("t", "landing_file").collect()]
+def _landing_batches(spark: SparkSession, folder: str, feeds: list[str],
+                     target: str) -> Iterator[tuple[str, str, DataFrame]]:
+    """(feed, landing file, its bronze rows) in landing order. The bronze tables
+    are split by file once, so that a batch reads only its own rows."""
+    bronze = Bronze.read(spark, folder)
+    split, files = {}, []
+    for feed in feeds:
+        raw = bronze.feed(feed)
+        files += [(r.t, feed, r.landing_file) for r in
+                  raw.groupBy("landing_file").agg(F.min("landed_at").alias("t")).collect()]
+        raw.write.partitionBy("landing_file").parquet(f"{target}/{feed}")
+        split[feed] = spark.read.schema(raw.schema).parquet(f"{target}/{feed}")
+    for _, feed, name in sorted(files, key=lambda f: tuple((v is not None, v) for v in f)):
+        yield feed, str(name), split[feed].where(F.col("landing_file").eqNullSafe(name))
 
 
 def dim_customer_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Maintain the customer dimension by merging each landed file's valid rows."""
-    raw = Bronze.read(spark, folder).clientes
-    dim = CustomerDimension(spark, f"{new_workspace(spark, 'dim_upsert')}/dim_cliente")
-    for f in _landing_batches(raw):
-        dim.apply(f, silver("clientes", raw.where(F.col("landing_file") == f)))
+    ws = new_workspace(spark, "dim_upsert")
+    dim = CustomerDimension(spark, f"{ws}/dim_cliente")
+    for feed, name, rows in _landing_batches(spark, folder, ["clientes"], f"{ws}/batches"):
+        dim.apply(name, silver(feed, rows))
     return dim.read()
 
 
 def fact_sales_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Keep the sales fact current file by file, in landing order."""
-    b = Bronze.read(spark, folder)
-    files = None
-    for feed in FEEDS:
-        per = b.feed(feed).groupBy("landing_file").agg(F.min("landed_at").alias("t"))
-        per = per.withColumn("feed", F.lit(feed))
-        files = per if files is None else files.unionByName(per)
-    order = files.orderBy("t", "feed", "landing_file").collect()
-    fact = IncrementalFact(spark, f"{new_workspace(spark, 'fact_merge')}")
-    for k, r in enumerate(order):
-        rows = b.feed(r.feed).where(F.col("landing_file") == r.landing_file)
-        fact.apply(k, {r.feed: rows})
+    ws = new_workspace(spark, "fact_merge")
+    fact = IncrementalFact(spark, ws)
+    for k, (feed, _, rows) in enumerate(_landing_batches(spark, folder, FEEDS, f"{ws}/batches")):
+        fact.apply(k, {feed: rows})
     return fact.read()

@@ -1,17 +1,17 @@
 """Path-based, write-once table storage on any Hadoop-compatible file system.
 
-Nothing is ever deleted or overwritten. Every write goes to a hidden staging
-folder below the table (``_staging/<id>``; readers skip names starting with
-an underscore) and is then renamed into place:
-
-* ``publish`` adds a new numbered version of a table (``v=<n>``); readers take
-  the highest complete version, so a refresh replaces the table for readers
-  in one step and a reader never sees a half-written table.
-* ``write_partition`` adds one partition (for example ``_batch=<n>``) once; if
-  the partition already exists, an earlier attempt of the same batch
-  committed it and the write is skipped. With deterministic batch contents
-  (a stream replays a batch with the same files) this makes appends
-  exactly-once across crashes and restarts.
+Nothing is ever deleted or overwritten, and no write relies on a folder being
+renamed in one step, which object stores can't do:
+
+* ``publish`` writes a new numbered version of a table (``v=<n>``) in place.
+  Spark adds the version's ``_SUCCESS`` file last, and readers take the highest
+  version that has one, so they never see a half-written table.
+* ``write_partition`` adds one partition (for example ``_batch=<n>``) once. The
+  data are written in full to a hidden folder (``_staging/<id>``; readers skip
+  names starting with an underscore), noted as complete, and then moved. A move
+  that was cut short is finished by the next attempt, file by file, instead of
+  writing the data again. With deterministic batch contents (a stream replays a
+  batch with the same files) this makes appends exactly-once across crashes.
 
 Small metadata (file listings, markers, schema records) goes through the
 Hadoop FileSystem of the session.
@@ -90,43 +90,39 @@ def describe_table(spark: SparkSession, path: str, comment: str, layer: str) ->
                json.dumps({"comment": comment, "quality": layer}, ensure_ascii=False))
 
 
-def _stage(df: DataFrame, table_path: str, partition_cols: list[str] | None = None) -> str:
-    staging = f"{table_path}/_staging/{uuid.uuid4().hex}"
-    writer = df.write.mode("errorifexists")
-    if partition_cols:
-        writer = writer.partitionBy(*partition_cols)
-    writer.parquet(staging)
-    return staging
-
-
-def _rename(spark: SparkSession, src: str, dst: str) -> bool:
+def _rename(spark: SparkSession, src: str, dst: str) -> None:
     fs, s = _fs(spark, src)
     _, d = _fs(spark, dst)
-    if fs.exists(d):
-        return False
     fs.mkdirs(d.getParent())
-    return bool(fs.rename(s, d))
+    if not fs.rename(s, d):
+        raise OSError(f"the file system refused to rename {src} to {dst}")
 
 
-def write_partition(df: DataFrame, table_path: str, column: str, value) -> bool:
-    """Add partition ``column=value`` to a table once (see module notes).
-    ``df`` must not contain ``column``. True when this call committed it."""
-    spark = df.sparkSession
+def finish_partition(spark: SparkSession, table_path: str, column: str, value) -> bool:
+    """Whether partition ``column=value`` is committed, after finishing a move
+    that an earlier attempt began."""
     target = f"{table_path}/{column}={value}"
-    if exists(spark, target):
-        return False
-    return _rename(spark, _stage(df, table_path), target)
+    for attempt in list_names(spark, f"{table_path}/_staged/{column}={value}")[:1]:
+        staging = f"{table_path}/_staging/{attempt}"
+        if not exists(spark, target):
+            _rename(spark, staging, target)
+        for uri, _, _ in list_files(spark, staging):
+            moved = f"{target}/{uri.rsplit('/', 1)[1]}"
+            if not exists(spark, moved):
+                _rename(spark, uri, moved)
+    return exists(spark, target)
 
 
-def write_partitions(df: DataFrame, table_path: str, column: str, suffix: str) -> None:
-    """Add a new version of every partition of ``column`` present in ``df``
-    as ``column=<value>/v=<suffix>``; partitions already holding that version
-    are kept (an earlier attempt committed them)."""
+def write_partition(df: DataFrame, table_path: str, column: str, value) -> bool:
+    """Add partition ``column=value`` to a table once (see module notes).
+    ``df`` must not contain ``column``. True when this call wrote the data."""
     spark = df.sparkSession
-    staging = _stage(df, table_path, [column])
-    for name in list_names(spark, staging):
-        if name.startswith(f"{column}="):
-            _rename(spark, f"{staging}/{name}", f"{table_path}/{name}/v={suffix}")
+    if finish_partition(spark, table_path, column, value):
+        return False
+    attempt = uuid.uuid4().hex
+    df.write.mode("errorifexists").parquet(f"{table_path}/_staging/{attempt}")
+    write_text(spark, f"{table_path}/_staged/{column}={value}/{attempt}", "")
+    return finish_partition(spark, table_path, column, value)
 
 
 def _versions(spark: SparkSession, path: str) -> list[int]:
@@ -138,16 +134,15 @@ def _versions(spark: SparkSession, path: str) -> list[int]:
 
 
 def publish(df: DataFrame, table_path: str) -> int:
-    """Store ``df`` as the next version of the table; returns its number."""
+    """Store ``df`` as the next version of the table; returns its number.
+    Numbers of attempts that failed are not used again."""
     spark = df.sparkSession
-    staging = _stage(df, table_path)
-    while True:
-        versions = _versions(spark, table_path)
-        n = (versions[-1] + 1) if versions else 1
-        if _rename(spark, staging, f"{table_path}/v={n}"):
-            return n
-        if not exists(spark, f"{table_path}/v={n}"):
-            raise OSError(f"the file system refused to rename {staging} to {table_path}/v={n}")
+    n = max((int(v[2:]) for v in list_names(spark, table_path) if v.startswith("v=")),
+            default=0) + 1
+    while not write_text(spark, f"{table_path}/_claimed/{n}", ""):
+        n += 1
+    df.write.mode("errorifexists").parquet(f"{table_path}/v={n}")
+    return n
 
 
 def current_path(spark: SparkSession, table_path: str) -> str | None:
@@ -170,20 +165,3 @@ def read_table(spark: SparkSession, path: str, schema=None) -> DataFrame:
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(path)
-
-
-def read_partition_versions(spark: SparkSession, table_path: str, column: str) -> DataFrame | None:
-    """A table stored with :func:`write_partitions`: for every partition its
-    highest version, read together (``column`` comes from the folder names)."""
-    paths = []
-    for name in list_names(spark, table_path):
-        if not name.startswith(f"{column}="):
-            continue
-        versions = [int(v[2:]) for v in list_names(spark, f"{table_path}/{name}")
-                    if v.startswith("v=")]
-        if versions:
-            paths.append(f"{table_path}/{name}/v={max(versions)}")
-    if not paths:
-        return None
-    df = spark.read.option("basePath", table_path).parquet(*paths)
-    return df.drop("v") if "v" in df.columns else df
