@@ -1,11 +1,12 @@
 """Mixing sources to target weights by a low-discrepancy schedule.
 
-Each source's documents are laid end to end in hashed order and cut into
-blocks of equal word counts. The schedule has one slot per block to take:
-golden-ratio points, mapped through the cumulative target weights, name each
-slot's source, so every stretch of the mix holds the sources in their target
-proportions. The n-th slot of a source takes its n-th block, starting over
-when the source is used up.
+Each source's documents are laid end to end in hashed order, and its target
+fixes how many words of this stream the mix takes: full rounds, then a last
+part. A schedule of golden-ratio points, mapped through the sources' shares,
+only orders them: the n-th slot of a source stands where the n-th of equal
+parts of its words begins, and what lies between two slots is spread evenly
+over the way from one to the next. So every stretch of the mix holds the
+sources in their target proportions, whatever their sizes.
 """
 
 from __future__ import annotations
@@ -38,24 +39,22 @@ def target_words(sizes: list[int], weights: list[float], total: float, most: flo
     return targets
 
 
-def schedule(sizes: list[int], targets: list[float], slots: int, most: int) -> tuple[int, pd.DataFrame]:
-    """Words in a block, and the slots: slot, source_no, block.
+def schedule(words: list[int], slots: int, least: int = 16) -> pd.DataFrame:
+    """The slots: slot, source_no, part, and gap, the way to the source's next slot.
 
-    A source's slots beyond ``most`` rounds are left out; the points' low
-    discrepancy keeps these to a few."""
-    total = sum(targets)
-    block = max(1, math.ceil(total / slots))
-    points = (np.arange(round(total / block)) + 0.5) * GOLDEN % 1.0
-    upto = np.cumsum(targets) / max(total, 1)
-    source = np.minimum(np.searchsorted(upto, points, side="right"), len(sizes) - 1)
-    order = np.argsort(source, kind="stable")
-    first = np.searchsorted(source[order], np.arange(len(sizes)))
-    rank = np.empty(len(source), dtype=np.int64)
-    rank[order] = np.arange(len(source)) - first[source[order]]
-    blocks = np.array([-(-size // block) for size in sizes], dtype=np.int64)[source]
-    keep = rank < most * blocks
-    return block, pd.DataFrame({"slot": np.arange(len(source))[keep], "source_no": source[keep],
-                                "block": (rank % np.maximum(blocks, 1))[keep]})
+    Sources have slots by their words, but ``least`` at least, so that each is
+    spread over the whole mix; only one without words has none."""
+    total = max(sum(words), 1)
+    wanted = np.array([max(least, round(slots * n / total)) if n else 0 for n in words], dtype=np.int64)
+    count = int(wanted.sum())
+    points = (np.arange(count) + 0.5) * GOLDEN % 1.0
+    source = np.searchsorted(np.cumsum(wanted) / max(count, 1), points, side="right")
+    slot = np.argsort(source, kind="stable")
+    source = source[slot]
+    part = np.arange(count) - np.searchsorted(source, source)
+    last = np.append(source[1:] != source[:-1], True)[:count]
+    gap = np.where(last, count, np.append(slot[1:], count)[:count]) - slot
+    return pd.DataFrame({"slot": slot, "source_no": source, "part": part, "gap": gap})
 
 
 def _sized(docs: DataFrame, carried: Column) -> DataFrame:
@@ -68,7 +67,8 @@ def _sized(docs: DataFrame, carried: Column) -> DataFrame:
 
 
 def _placed(rows: DataFrame, totals: DataFrame, share: float, most: int, slots: int):
-    """Documents placed in their source's stream, the slots, words per block.
+    """Documents placed in their source's stream, and the slots. ``words`` is
+    what the mix takes of the source, ``parts`` the number of its slots.
 
     ``totals`` has a row per source; these come to the driver."""
     spark = rows.sparkSession
@@ -76,13 +76,30 @@ def _placed(rows: DataFrame, totals: DataFrame, share: float, most: int, slots:
     sizes = [r["size"] for r in found]
     targets = target_words(sizes, [WEIGHTS[i % len(WEIGHTS)] for i in range(len(sizes))],
                            share * sum(sizes), most)
-    block, taken = schedule(sizes, targets, slots, most)
+    words = [round(t) or math.ceil(t) for t in targets]
+    taken = schedule(words, slots)
+    parts = np.bincount(taken["source_no"], minlength=len(sizes))
     numbers = spark.createDataFrame(
-        [(r["source"], i, sizes[i], float(targets[i])) for i, r in enumerate(found)],
-        "name string, source_no int, source_size long, target double")
+        [(r["source"], i, sizes[i], float(targets[i]), words[i], int(parts[i])) for i, r in enumerate(found)],
+        "name string, source_no int, source_size long, target double, words long, parts long")
     rows = rows.join(numbers, rows.source.eqNullSafe(numbers.name)).drop("source", "name")
     placed = running_totals(rows, "source_no", ["draw", "id", "key"], "size")
-    return placed, spark.createDataFrame(taken, "slot long, source_no int, block long"), block
+    return placed, spark.createDataFrame(taken, "slot long, source_no int, part long, gap long")
+
+
+def _ordered(copies: DataFrame, slots: DataFrame) -> DataFrame:
+    """Adds ``position``, the place in the mix of a copy that starts at ``word``
+    of the words taken from its source; null for copies beyond these.
+
+    A drawn word of the copy decides, so that sources of a single document
+    don't all stand at the front."""
+    drawn = F.pmod(F.xxhash64("draw", "id"), F.lit(1 << 20)) / (1 << 20)
+    inside = F.floor(F.least("size", F.col("words") - F.col("word")) * drawn)
+    reached = (F.col("word") + inside) * F.col("parts") / F.greatest("words", F.lit(1))
+    return (copies.withColumn("reached", F.when(F.col("word") < F.col("words"), reached))
+            .withColumn("part", F.floor("reached"))
+            .join(F.broadcast(slots), ["source_no", "part"], "left")
+            .withColumn("position", F.col("slot") + F.col("gap") * (F.col("reached") - F.col("part"))))
 
 
 def _totals(rows: DataFrame) -> DataFrame:
@@ -92,40 +109,36 @@ def _totals(rows: DataFrame) -> DataFrame:
 def mixed_words(docs: DataFrame, share: float = 1.5, most: int = 2,
                 slots: int = 1 << 17) -> DataFrame:
     """One row per document: doc_id, size (words), source_size, target (words
-    for the source) and taken, the words of the document that the mix takes,
-    repeats counted.
+    for the source), taken, the words of the document that the mix takes,
+    repeats counted, and position, where in the mix it first stands (in slots;
+    null if it is left out).
 
     Sources, ordered by code point with null last, weigh 5, 2, 1, repeating.
-    ``slots`` bounds the schedule's length and so how finely it can share.
-    Documents without words, null texts among them, take part with 0 words.
-    Repeated rows are rows of their own."""
+    The words taken from a source add up to its target, rounded. Documents
+    without words, null texts among them, take part with 0 words. Repeated
+    rows are rows of their own."""
     rows = stored(_sized(docs, F.col("doc_id")), "mixing")
-    placed, taken, block = _placed(rows, _totals(rows), share, most, slots)
-    times = taken.groupBy("source_no", "block").agg(F.count(F.lit(1)).alias("times"))
-    pieces = (placed.where("size > 0")
-              .select("source_no", "place", "start", (F.col("start") + F.col("size")).alias("end"),
-                      F.explode(F.sequence(F.floor(F.col("start") / block),
-                                           F.floor((F.col("start") + F.col("size") - 1) / block)))
-                      .alias("block"))
-              .join(times, ["source_no", "block"])
-              .groupBy("source_no", "place")
-              .agg(F.sum((F.least("end", (F.col("block") + 1) * block)
-                          - F.greatest("start", F.col("block") * block)) * F.col("times")).alias("taken")))
-    return (placed.join(pieces, ["source_no", "place"], "left")
+    placed, taken = _placed(rows, _totals(rows), share, most, slots)
+    rounds = F.floor(F.col("words") / F.greatest("source_size", F.lit(1)))
+    last = F.col("words") - rounds * F.col("source_size") - F.col("start")
+    return (_ordered(placed.withColumn("word", F.col("start")), taken)
             .select(F.col("doc").alias("doc_id"), "size", "source_size", "target",
-                    F.coalesce("taken", F.lit(0)).cast("long").alias("taken")))
+                    (rounds * F.col("size") + F.greatest(F.lit(0), F.least("size", last))).cast("long").alias("taken"),
+                    "position"))
 
 
 def mix_documents(docs: DataFrame, share: float = 1.5, most: int = 2,
                   slots: int = 1 << 17) -> DataFrame:
     """The mix itself: whole documents in schedule order, repeated or left out
-    as their source's target asks. A document goes with the block in which it
-    starts. Columns are those of ``docs``."""
+    as their source's target asks. A document is taken as often as its first
+    word is. Columns are those of ``docs``."""
     rows = _sized(docs, F.struct(*[F.col(f"`{c}`") for c in docs.columns]))
-    placed, taken, block = _placed(rows, _totals(rows), share, most, slots)
-    return (placed.withColumn("block", F.floor(F.col("start") / block))
-            .join(F.broadcast(taken), ["source_no", "block"])  # ``slots`` rows at most
-            .repartitionByRange("slot").sortWithinPartitions("slot", "place")
+    placed, taken = _placed(rows, _totals(rows), share, most, slots)
+    again = F.floor((F.col("words") - 1 - F.col("start")) / F.greatest("source_size", F.lit(1)))
+    copies = (placed.where("start < words").withColumn("round", F.explode(F.sequence(F.lit(0).cast("long"), again)))
+              .withColumn("word", F.col("round") * F.col("source_size") + F.col("start")))
+    return (_ordered(copies, taken)
+            .repartitionByRange("position").sortWithinPartitions("position", "source_no", "place")
             .select("doc.*"))
 
 

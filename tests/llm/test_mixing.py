@@ -41,3 +41,17 @@ def test_mix_repeats_documents_in_even_order(spark):
     assert abs(n["x"] - 1875) < 20 and abs(n["y"] - 750) < 20 and abs(n[None] - 375) < 20
     assert abs(sum(r.source == "x" for r in rows[:300]) - 187) < 15  # every stretch is mixed alike
     assert mixing.mixed_words(docs.limit(0)).count() == 0 and mixing.mix_documents(docs.limit(0)).count() == 0
+
+
+def test_small_sources_get_their_target(spark):
+    sources = [*[f"large{i:02}" for i in range(20)], "small"]
+    docs = spark.createDataFrame([(i * 1000 + n, "a b c d e " * (1 if s == "small" else 200), s)
+                                  for i, s in enumerate(sources) for n in range(3 if s == "small" else 40)],
+                                 "doc_id long, text string, source string")
+    got = mixing.mixed_words(docs, slots=256).groupBy("source_size", "target").agg(
+        F.sum("taken").alias("taken"), F.count_distinct(F.floor(F.col("doc_id") / 1000)).alias("sources")).collect()
+    assert {r.taken for r in got if r.source_size == 15} == {30}
+    assert all(abs(r.taken - r.sources * r.target) <= r.sources / 2 for r in got)
+    mixed = [r.source for r in mixing.mix_documents(docs, slots=256).collect()]
+    places = [i / len(mixed) for i, s in enumerate(mixed) if s == "small"]
+    assert len(places) == 6 and places[0] < 0.4 and places[-1] > 0.6  # spread over the mix
