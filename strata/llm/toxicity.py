@@ -1,9 +1,10 @@
 """Toxicity scores that see through disguised spelling.
 
-Words written with look-alike symbols, drawn-out letters or gaps between the
+Words written with look-alike symbols, repeated letters or gaps between the
 letters are restored first: a Viterbi search picks the likeliest path through
 the lattice of readings under a character language model counted over all
-documents (a noisy channel). The restored words are then scored.
+documents (a noisy channel). A gap may be dropped or kept as a word border, so
+the model decides where words begin and end. The restored words are then scored.
 
 A word's evidence is the log-odds, held down by its uncertainty, that documents
 with this word, or with words that share its beginning or a run of letters,
@@ -35,9 +36,12 @@ TRAITS = 1 << 24
 TOP = 4  # strongest words of a document that its score looks at
 CACHE = 500_000
 
-_SPACED = re.compile(r"(?<![^\W_])(?:[^\W_][ .\-_*]){3,}[^\W_](?![^\W_])")
+GAPS = " .-_"
+DISGUISE = -3.0  # log-odds that a gap inside a word, or a doubled letter, is a disguise
+
 _TOKEN = re.compile(r"[^\W_](?:[\w@$!|+€*]*[^\W_])?|[@$!|+€*]+[^\W_][\w@$!|+€*]*", re.UNICODE)
-_ODD = re.compile(r"[0-9@$!|+€*]|(.)\1\1")
+_ODD = re.compile(r"[0-9@$!|+€* .\-_]|(.)\1")
+_LETTER = re.compile(r"[^\W\d_]")
 
 
 def _class(code: np.ndarray) -> np.ndarray:
@@ -47,6 +51,14 @@ def _class(code: np.ndarray) -> np.ndarray:
     return np.where(letters, code - 96, np.where(code >= 0xDF, 27 + code % (CLASSES - 27), 0))
 
 
+_CLASS = _class(np.arange(0x110000)).astype(np.uint8)
+_READ_AS = _CLASS.copy()  # the same, with symbols as the letter they look like
+for _symbol, _letters in LOOK_ALIKE.items():
+    _READ_AS[ord(_symbol)] = _CLASS[ord(_letters[0])]
+_IS_GAP = np.zeros(128, dtype=bool)
+_IS_GAP[[ord(c) for c in GAPS]] = True
+
+
 def count_characters(docs: DataFrame) -> np.ndarray:
     """Character-class trigram counts over all texts: a table of fixed size."""
     size = CLASSES ** 3
@@ -78,41 +90,85 @@ class Channel:
         return cls(np.log(n / n.sum(axis=2, keepdims=True)).astype(np.float32))
 
     def restore(self, word: str) -> str:
-        """The likeliest reading of a lower-case word. A symbol may be any
-        letter it looks like; three or more equal letters may be one or two."""
+        """The likeliest reading of a lower-case word or stretch of words. A
+        symbol may be any letter it looks like, equal letters in a row may be
+        one or two, and a gap may be a word border or nothing."""
         if not _ODD.search(word):
             return word
-        paths = {(0, 0): (0.0, "")}
-        for run in re.finditer(r"(.)\1*", word):
-            char, length = run[1], len(run[0])
-            letters = LOOK_ALIKE.get(char, char)
-            options = [c * n for c in letters for n in sorted({min(length, 2), 1} if length > 2 else {length})]
-            new: dict[tuple[int, int], tuple[float, str]] = {}
+        paths: dict[tuple[int, int], tuple[float, tuple]] = {(0, 0): (0.0, ())}
+        for run in re.finditer(r"(.)\1*", word, re.DOTALL):
+            new: dict[tuple[int, int], tuple[float, tuple]] = {}
+            options = [(o, [int(_CLASS[ord(c)]) for c in o], cost) for o, cost in _readings(word, run)]
             for (a, b), (score, text) in paths.items():
-                for option in options:
-                    x, y, s = a, b, score
-                    for c in option:
-                        z = int(_class(np.array(ord(c))))
+                for option, classes, cost in options:
+                    x, y, s = a, b, score + cost
+                    for z in classes:
                         s += float(self.logp[x, y, z])
                         x, y = y, z
                     if (x, y) not in new or s > new[x, y][0]:
-                        new[x, y] = (s, text + option)
+                        new[x, y] = (s, (text, option))
             paths = new
-        return max((s + float(self.logp[a, b, 0]), text) for (a, b), (s, text) in paths.items())[1]
+        ends = [(s + float(self.logp[a, b, 0]), text) for (a, b), (s, text) in paths.items()]
+        text, found = max(ends, key=lambda end: end[0])[1], []
+        while text:
+            text, option = text
+            found.append(option)
+        return "".join(reversed(found))
+
+    def stretches(self, text: str) -> set[str]:
+        """Stretches of a lower-case text in which a gap may stand inside a word.
+
+        The model looks two characters back, so whether to drop a gap depends
+        on the two characters on either side only; gaps between single letters
+        depend on each other and are always left to ``restore``."""
+        code = np.frombuffer(f"  {text}  ".encode("utf-32-le"), dtype=np.uint32)
+        read = _READ_AS[code]
+        at = np.flatnonzero(read[2:-2] == 0) + 2
+        at = at[(read[at - 1] > 0) & (read[at + 1] > 0)]
+        at = at[_IS_GAP[np.minimum(code[at], 127)]]
+        x, y, z, w = read[at - 2], read[at - 1], read[at + 1], read[at + 2]
+        p = self.logp
+        gain = p[x, y, z] + p[y, z, w] - p[x, y, 0] - p[y, 0, z] - p[0, z, w]
+        single = (x == 0).astype(int) + (w == 0)
+        at = at[(single == 2) | (gain + np.where(single, 0, DISGUISE) > 0)]
+        if not len(at):
+            return set()
+        border = read == 0
+        border[at] = False
+        border = np.flatnonzero(border)
+        after = np.unique(np.searchsorted(border, at))
+        found = {text[i - 1:j - 2] for i, j in zip(border[after - 1].tolist(), border[after].tolist())}
+        return {s for s in found if _LETTER.search(s)}
 
     def words(self, text: str | None) -> set[str]:
-        """Distinct words of a text as written, lower case, spaced-out letters
-        drawn together. Not yet restored."""
+        """Distinct words of a text as written, lower case, and the stretches
+        that may hold words with gaps. Not yet restored."""
         text = (text or "").lower()
-        found = set(_TOKEN.findall(text))
-        found.update(re.sub(r"[ .\-_*]", "", m) for m in _SPACED.findall(text))
-        return found
-
-
-def traits(word: str) -> list[int]:
-    """Hashed traits of a word: itself, its first letters, runs of five letters."""
-    found = ["=" + word, *["^" + word[:n] for n in (4, 5, 6) if len(word) > n],
-             *[word[i:i + 5] for i in range(len(word) - 4)]]
+        return self.stretches(text).union(_TOKEN.findall(text))
+
+
+def _readings(word: str, run: re.Match) -> list[tuple[str, float]]:
+    """What a run of equal characters may stand for, with the log-odds of it."""
+    char, length = run[1], len(run[0])
+    apart = GAPS + "*"
+    alone = (run.start() < 2 or word[run.start() - 2] in apart) and word[run.end() + 1:run.end() + 2] in apart
+    drop = [("", 0.0 if alone else DISGUISE)]
+    if char in GAPS:
+        return [(" ", 0.0), *(drop if length == 1 else [])]
+    once = [(c, DISGUISE if length == 2 else 0.0) for c in LOOK_ALIKE.get(char, char)]
+    if length > 1:
+        once += [(c * 2, 0.0) for c, _ in once]
+    elif char == "*":
+        once += drop
+    return once + ([(" ", 0.0)] if char == "!" else [])  # or it ends a sentence
+
+
+def traits(words: str) -> list[int]:
+    """Hashed traits of restored words: each word itself, its first letters,
+    runs of five letters."""
+    found = [t for word in words.split() for t in (
+        "=" + word, *["^" + word[:n] for n in (4, 5, 6) if len(word) > n],
+        *[word[i:i + 5] for i in range(len(word) - 4)])]
     return [xxhash.xxh32_intdigest(t) % TRAITS for t in found]
 
 
@@ -130,7 +186,7 @@ class Model:
 
     def word(self, word: str) -> float:
         get = self.evidence.get
-        return max(get(t, 0.0) for t in traits(self.channel.restore(word)))
+        return max((get(t, 0.0) for t in traits(self.channel.restore(word))), default=0.0)
 
     def strongest(self, text: str | None) -> list[float]:
         cache = _seen.setdefault(self.name, {})

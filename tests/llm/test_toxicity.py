@@ -49,3 +49,23 @@ def test_without_labels(corpus):
     model = toxicity.train(docs, labels.limit(0))
     assert {r.score for r in toxicity.score_toxicity(docs, model).collect()} == {0.0}
     assert toxicity.train(docs.limit(0), labels).score("x") == 0.0
+
+
+def test_short_insults_beside_one_letter_words(spark):
+    draw = random.Random(4)
+    plain = "what a day you see the dog and i like it so much we all go home for tea as they do letter summer".split()
+    rows, labels = [], []
+    for i in range(1500):
+        text, toxic = draw.choices(plain, k=draw.randint(5, 40)), i % 4 == 0
+        if toxic:
+            text.insert(draw.randint(0, len(text)), draw.choice(["scum", "vuk"]))
+        rows.append((i, " ".join(text)))
+        labels.append((i, int(toxic)))
+    model = toxicity.train(spark.createDataFrame(rows, "doc_id long, text string"),
+                           spark.createDataFrame(labels, "doc_id long, toxic int"))
+    for disguised in ["what a s c u m", "y o u s c u m", "you $ c u m", "sc um", "s cum", "scuum", "s*c*u*m",
+                      "you v u k", "a v.u.k", "vu k", "vuuk", "y o u v u k"]:
+        assert model.score(f"we see {disguised}") >= 0.5, disguised
+    for clean in ["what a day", "y o u s e e", "i see a dog as i do", "all summer a letter", "1 2 3 a b c"]:
+        assert model.score(clean) < 0.5, clean
+    assert model.channel.restore("so much! dog").split() == ["so", "much", "dog"]
