@@ -2,9 +2,12 @@
 
 Strong patterns (assignments to password-like names, access key ids, long hex
 strings) are always reported. Weak candidates are reported only when their
-complementary parts stand close by: a bare 40-character key next to an
-identifier, a user name next to a secret, an endpoint next to both. The parts
-are linked by an interval join over position bins.
+complementary parts belong to them: a bare 40-character key with an
+identifier, a user name with a secret, an endpoint with both. Parts belong
+together on the lines of one scope, whatever their distance: a settings section
+or bracketed block, or else a run of lines up to a blank one. Within a line, and
+across scopes, they do if they stand close by, which an interval join over
+position bins finds.
 
 Everything is built from SQL functions. Positions count code points; the end
 is exclusive.
@@ -24,7 +27,7 @@ from strata.llm.common import read_documents, stored
 class Part:
     """A kind of credential part: its pattern, the group whose length counts
     and how long that must be, the role it plays, and the roles that must
-    stand close by before it is reported (none: always reported)."""
+    belong to it before it is reported (none: always reported)."""
     kind: str
     pattern: str
     group: int
@@ -45,19 +48,25 @@ PARTS = (
 )
 BASE = ("assign", "access", "hex")
 REACH = 300
+BLANK_LINE = r"\n\s*\n"
+BLOCK = r"\n\["  # a section's name, or a block that opens at the start of a line
 
 
 def _matches(text: Column, number: int, part: Part) -> Column:
     """Every match of one pattern: part number, place among its matches, the
-    characters since the last one, its length, and whether it is long enough."""
+    characters, lines, blank lines and blocks since the last one, its length,
+    and whether it is long enough. No match holds a line break."""
     whole = F.regexp_extract_all(text, F.lit(part.pattern), F.lit(0))
     counted = F.regexp_extract_all(text, F.lit(part.pattern), F.lit(part.group))
     hits = F.zip_with(whole, counted, lambda w, c: F.struct(
         F.length(w).alias("length"), (F.length(c) >= part.least).alias("valid")))
     rows = F.zip_with(F.split(text, part.pattern, -1), hits, lambda gap, hit: F.struct(
-        F.length(gap).alias("gap"), hit["length"].alias("length"), hit["valid"].alias("valid")))
+        gap.alias("gap"), hit["length"].alias("length"), hit["valid"].alias("valid")))
     return F.transform(F.filter(rows, lambda r: r["length"].isNotNull()), lambda r, i: F.struct(
-        F.lit(number).alias("part"), i.alias("nth"), r["gap"].alias("gap"),
+        F.lit(number).alias("part"), i.alias("nth"), F.length(r["gap"]).alias("gap"),
+        F.regexp_count(r["gap"], F.lit(r"\n")).alias("lines"),
+        F.regexp_count(r["gap"], F.lit(BLANK_LINE)).alias("blanks"),
+        F.regexp_count(F.concat(F.when(i == 0, "\n").otherwise(""), r["gap"]), F.lit(BLOCK)).alias("blocks"),
         r["length"].alias("length"), r["valid"].alias("valid")))
 
 
@@ -78,26 +87,42 @@ def _by_part(values: list) -> Column:
     return F.element_at(F.array(*[F.lit(v) for v in values]), F.col("part") + 1)
 
 
+def _bins(first: Column, last: Column, reach: int) -> Column:
+    return F.explode(F.sequence(F.floor(first / reach), F.floor(last / reach)))
+
+
 def link_parts(spans: DataFrame, reach: int = REACH) -> DataFrame:
-    """Strong spans, and the weak ones whose needed roles all start within
-    ``reach`` characters of them in the same text. Columns: key, part, start, end.
-
-    Roles are summed up by position bin before the join, so many candidates
-    close together never pair up with each other."""
-    bin_ = F.floor(F.col("start") / reach)
-    places = (spans.withColumn("role", _by_part([p.role for p in PARTS])).where("role is not null")
-              .groupBy("key", "role", bin_.alias("at"))
-              .agg(F.min("start").alias("first"), F.max("start").alias("last"))
-              .withColumn("bin", F.explode(F.array(F.col("at") - 1, F.col("at"), F.col("at") + 1))))
+    """Strong spans, and the weak ones that all needed roles belong to. Takes
+    key, part, start, end, scope and line; returns the first four.
+
+    Parts with a role that follow each other within ``reach`` characters, from
+    the end of one to the start of the next, form a group; a weak span belongs
+    to the groups within ``reach`` of it. Groups and scopes are summed up before
+    the joins, so many candidates close together never pair up with each other."""
+    roles = spans.withColumn("role", _by_part([p.role for p in PARTS])).where("role is not null")
+    order = Window.partitionBy("key").orderBy("start", "end")
+    before = F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    groups = (roles.withColumn("new", F.coalesce(F.col("start") - before > reach, F.lit(True)).cast("int"))
+              .withColumn("group", F.sum("new").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+              .groupBy("key", "group")
+              .agg(F.min("start").alias("first"), F.max("end").alias("last"), F.collect_set("role").alias("roles"))
+              .withColumn("bin", _bins(F.col("first") - reach, F.col("last") + reach, reach)))
+    scopes = (roles.groupBy("key", "scope", "role")
+              .agg(F.min("line").alias("first_line"), F.max("line").alias("last_line")))
     needs = F.array(*[F.array(*[F.lit(n) for n in p.needs]).cast("array<string>") for p in PARTS])
     needs = F.element_at(needs, F.col("part") + 1)
-    weak = (spans.where(F.size(needs) > 0).withColumn("bin", bin_)
-            .withColumn("role", F.explode(needs))
-            .join(places, ["key", "role", "bin"])
-            .where((F.col("last") >= F.col("start") - reach) & (F.col("first") <= F.col("start") + reach))
-            .groupBy("key", "part", "start", "end").agg(F.count_distinct("role").alias("met"))
-            .where(F.col("met") == F.size(needs)))
-    return spans.where(F.size(needs) == 0).union(weak.select("key", "part", "start", "end"))
+    weak = spans.where(F.size(needs) > 0)
+    near = (weak.withColumn("bin", _bins(F.col("start"), F.col("end"), reach)).join(groups, ["key", "bin"])
+            .where((F.col("last") >= F.col("start") - reach) & (F.col("first") <= F.col("end") + reach))
+            .select("key", "part", "start", "end", F.explode("roles").alias("role")))
+    same = (weak.join(scopes, ["key", "scope"])
+            .where((F.col("first_line") != F.col("line")) | (F.col("last_line") != F.col("line")))
+            .select("key", "part", "start", "end", "role"))
+    linked = (near.union(same).where(F.array_contains(needs, F.col("role")))
+              .groupBy("key", "part", "start", "end").agg(F.count_distinct("role").alias("met"))
+              .where(F.col("met") == F.size(needs)))
+    return (spans.where(F.size(needs) == 0).select("key", "part", "start", "end")
+            .union(linked.select("key", "part", "start", "end")))
 
 
 def _spans(found: DataFrame) -> DataFrame:
@@ -105,8 +130,10 @@ def _spans(found: DataFrame) -> DataFrame:
     rows = found.select("key", F.inline("found")).distinct()
     upto = Window.partitionBy("key", "part").orderBy("nth")
     end = F.sum(F.col("gap") + F.col("length")).over(upto)
-    spans = (rows.withColumn("end", end).where("valid")
-             .select("key", "part", (F.col("end") - F.col("length")).alias("start"), "end"))
+    block, blank = F.sum("blocks").over(upto), F.sum("blanks").over(upto)
+    spans = (rows.select("*", end.alias("end"), F.sum("lines").over(upto).alias("line"),
+                         F.when(block > 0, -block).otherwise(blank).alias("scope")).where("valid")
+             .select("key", "part", (F.col("end") - F.col("length")).alias("start"), "end", "scope", "line"))
     return link_parts(spans)
 
 
