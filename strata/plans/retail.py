@@ -37,6 +37,7 @@ from strata.functions.predicates import (
     positive,
 )
 from strata.operators.dimensional import calendar, latest_per_key, lookup_key, one_per_key
+from strata.operators.history import version_intervals
 from strata.operators.quality import DROP, FAIL, Rule, enforce
 
 # Feed name -> bronze table name.
@@ -211,6 +212,13 @@ def dim_customer(silver_customers: DataFrame) -> DataFrame:
                           ["fecha_registro"])
 
 
+def customer_history(silver_customers: DataFrame) -> DataFrame:
+    """Every valid version of each customer with the dates between which it held
+    (``valid_to`` exclusive). The rows with ``is_current`` are ``dim_cliente``."""
+    return version_intervals(silver_customers.select(*CUSTOMER_COLUMNS), "customer_id",
+                             "fecha_registro")
+
+
 def dim_product(silver_products: DataFrame, observation: Observation | None = None) -> DataFrame:
     """One row per product (the greatest copy), then drop the product when the
     kept copy's price is not above 0 or its stock is negative; a bad kept

@@ -6,7 +6,7 @@ from __future__ import annotations
 import duckdb
 import pytest
 
-from strata.plans import audits, queries, reports
+from strata.plans import audits, behaviour, queries, reports
 from strata.plans.sql_statements import available, statement
 from tests.conftest import as_multiset
 
@@ -27,6 +27,9 @@ QUERY_FUNCTIONS = {
         "top_products_by_units", "top_customers_by_sales", "products_removed_with_sales",
         "orders_outside_calendar", "customer_registration_cohorts",
         "sales_by_payment_method")},
+    **{n: getattr(behaviour, n) for n in (
+        "dim_customer_history", "sales_by_segment_then_and_now", "products_bought_together",
+        "customer_retention", "daily_sales_series")},
     **{n: getattr(audits, n) for n in (
         "quality_rule_counts", "rule_violations_by_file", "quarantine_rejected_rows",
         "silver_validation_summary", "duplicate_order_deliveries", "duplicate_product_rows",
@@ -52,7 +55,7 @@ def test_every_statement_has_a_query():
 # the odd rows; every other query must stop there, because some product,
 # order and line rows lack an id and those tables' fail rules abort the update.
 RUNS_ON_ODD = {
-    "silver_customers", "dim_customer", "dim_calendar", "customers_by_segment",
+    "silver_customers", "dim_customer", "dim_customer_history", "dim_calendar", "customers_by_segment",
     "days_by_quarter", "customer_registration_cohorts", "customer_version_ties",
     "customer_segment_changes", "quality_rule_counts", "rule_violations_by_file",
     "quarantine_rejected_rows", "silver_validation_summary", "ingest_rescued_rows",
