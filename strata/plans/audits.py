@@ -86,25 +86,27 @@ def rule_violations_by_file(spark: SparkSession, folder: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("violations")))
 
 
-def rejected_rows(feed: str, raw: DataFrame, strict: bool = True) -> DataFrame:
+def rejected_rows(feed: str, raw: DataFrame, strict: bool = True,
+                  keep: list[str] | None = None) -> DataFrame:
     """Raw rows of one feed kept out of silver, with the sorted reasons
     (batch or streaming): rescued rows of products, orders and lines have
     reason ``rescued``; customer and order rows breaking drop rules list the
     rules broken. ``record_id`` is the first feed column as delivered. Without
-    ``strict``, rows breaking fail rules are listed too."""
-    first = FEED_COLUMNS[feed][0]
+    ``strict``, rows breaking fail rules are listed too. ``keep`` carries extra
+    columns through."""
+    first, keep = FEED_COLUMNS[feed][0], keep or []
     parts = []
     if DROPS_RESCUED[feed]:
         parts.append(raw.where(F.col("_rescued_data").isNotNull()).select(
             F.lit(feed).alias("table_name"), "landing_file",
-            F.col(first).alias("record_id"), F.array(F.lit("rescued")).alias("reasons")))
+            F.col(first).alias("record_id"), F.array(F.lit("rescued")).alias("reasons"), *keep))
     drops = _drop_rules(feed) if strict else SILVER_RULES[feed]
     if drops:
         rows = checked_rows(feed, raw.withColumn("_record_id", F.col(first)),
-                            ["landing_file", "_record_id"])
+                            ["landing_file", "_record_id", *keep])
         parts.append(rows.select(
             F.lit(feed).alias("table_name"), "landing_file",
-            F.col("_record_id").alias("record_id"), broken_rules(drops).alias("reasons"))
+            F.col("_record_id").alias("record_id"), broken_rules(drops).alias("reasons"), *keep)
             .where(F.size("reasons") > 0))
     return _union(parts)
 

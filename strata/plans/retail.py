@@ -188,14 +188,16 @@ def checked_rows(feed: str, bronze: DataFrame, keep: list[str] | None = None) ->
 
 
 def silver(feed: str, bronze: DataFrame, keep: list[str] | None = None,
-           observation: Observation | None = None, strict: bool = True) -> DataFrame:
-    """Silver rows of a feed from its bronze rows (batch or streaming).
+           observation: Observation | None = None, strict: bool = True,
+           rules: list[Rule] | None = None) -> DataFrame:
+    """Silver rows of a feed from its bronze rows (batch or streaming), by its
+    own ``rules`` unless others are given.
 
     ``keep`` carries extra bronze columns (such as lineage) through. With
     ``strict=False`` fail rules only set their rows aside instead of failing
     the update; monitoring uses this to count downstream rule violations
     even when an update would stop."""
-    rules = SILVER_RULES[feed]
+    rules = SILVER_RULES[feed] if rules is None else rules
     if not strict:
         rules = [Rule(r.name, r.check, DROP) for r in rules]
     return enforce(checked_rows(feed, bronze, keep), rules,
@@ -311,8 +313,9 @@ class Silver:
 
     @classmethod
     def from_bronze(cls, bronze: Bronze, keep: list[str] | None = None,
-                    strict: bool = True) -> "Silver":
-        return cls(**{f: silver(f, bronze.feed(f), keep, strict=strict) for f in FEEDS})
+                    strict: bool = True, rules: dict[str, list[Rule]] | None = None) -> "Silver":
+        return cls(**{f: silver(f, bronze.feed(f), keep, strict=strict, rules=(rules or {}).get(f))
+                      for f in FEEDS})
 
     def feed(self, name: str) -> DataFrame:
         return getattr(self, name)

@@ -13,14 +13,15 @@ with that layout as schema, then aligns every layout to the feed's columns
 by name. Rows with more or fewer fields than the header keep the fields that
 fit and put the whole line in ``_rescued_data``.
 
-JSON: files hold flat objects in any layout. Lines are parsed independently
-as ``array<map<string,string>>``, so a file with one record per line, or a
-whole array on one line, is split across tasks like any text file and one
-broken record never hides the others: a line that does not parse is rescued
-whole. A file none of whose lines parses is pretty-printed and is parsed as
-one text. Every key becomes a column with its first record, except those the
-feed is told to rescue; these go to ``_rescued_data`` as a JSON object. Values
-are kept as delivered, bare numbers included.
+JSON: files hold flat objects in any layout: pretty-printed, all on one line or
+one to a line. They are read up to each closing brace, so a file of any size is
+split across tasks, and every record is parsed alone. A record begins at a brace
+followed by a key and a colon, which no valid text can contain unescaped, so a
+record that was cut off ends where the next one begins and never hides it; it is
+rescued whole. The few records with a closing brace inside a text are put
+together again. Every key becomes a column with its first record, except those
+the feed is told to rescue; these go to ``_rescued_data`` as a JSON object.
+Values are kept as delivered, bare numbers included.
 """
 
 from __future__ import annotations
@@ -30,7 +31,7 @@ import io
 from dataclasses import dataclass, field
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -87,9 +88,11 @@ class FeedSchema:
     """The columns a feed has shown so far, in order of discovery.
 
     Columns are only ever added. A name that differs from a known column
-    only by case is not a new column; its values are rescued."""
+    only by case is not a new column; its values are rescued. ``delivered`` leaves
+    out columns that are known from the start but were in no file yet."""
 
     columns: list[str] = field(default_factory=list)
+    delivered: list[str] = field(default_factory=list)
 
     def known(self, name: str) -> bool:
         return name in self.columns
@@ -103,10 +106,12 @@ class FeedSchema:
             if n and not self.known(n) and not self.clashes(n) and not n.startswith("_"):
                 self.columns.append(n)
                 added.append(n)
+            if self.known(n) and n not in self.delivered:
+                self.delivered.append(n)
         return added
 
     def to_text(self) -> str:
-        return "\n".join(self.columns)
+        return "\n".join(self.delivered)
 
     @classmethod
     def from_text(cls, text: str | None, base: list[str]) -> "FeedSchema":
@@ -168,45 +173,80 @@ def read_csv_files(spark: SparkSession, paths: list[str], schema: FeedSchema,
 
 # ----------------------------------------------------------------------- JSON
 
-RECORDS = "array<map<string,string>>"
-# Array punctuation before and after the record(s) of one line.
-_LEAD = r"^[\s,\[]+"
-_TRAIL = r"[\s,\]]+$"
+# The place before a record: a brace, a key and a colon. After a colon, a brace
+# opens a value instead.
+_RECORD_START = r'(?<!:\s{0,9})(?=\{\s*"(?:[^"\\]|\\.){0,255}"\s*:)'
+# Array punctuation around records.
+_BETWEEN = r"^[\s,\[\]]*$"
+_LEAD = r"^[\s,\[\]]+"
+_TRAIL = r"[\s,\[\]]+$"
 # A key and its bare number. Quotes inside a text are escaped, so this never
 # matches there.
-_BARE_NUMBER = r'''([{,]\s*"[^"\\]*"\s*:\s*)(-?[0-9][0-9.eE+-]*)(?=\s*[,}])'''
-
-
-def _parse_records(body: Column) -> Column:
-    """Records of a JSON text, numbers kept as written; NULL if it is broken."""
-    quoted = F.regexp_replace(body, _BARE_NUMBER, '$1"$2"')
-    return F.from_json(F.concat(F.lit("["), quoted, F.lit("]")), RECORDS)
-
-
-def json_records(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """One row per JSON record: ``record`` (map of key to text, NULL when
-    the line does not parse), ``_line`` (the raw text) and lineage."""
-    def parsed(texts: DataFrame) -> DataFrame:
-        body = F.regexp_replace(F.regexp_replace("value", _LEAD, ""), _TRAIL, "")
-        return (texts.select(body.alias("_line"), *_lineage(), F.col("_metadata.file_path").alias("_path"))
-                .where(F.length("_line") > 0).withColumn("_records", _parse_records(F.col("_line"))))
-
-    lines = parsed(spark.read.text(paths))
-    by_line = lines.groupBy("_path").agg(F.count("_records").alias("good")).where("good = 0")
-    unread = [r["_path"] for r in by_line.collect()]
-    if unread:
-        whole = parsed(spark.read.text(unread, wholetext=True)).where(F.col("_records").isNotNull())
-        lines = lines.join(whole.select("_path"), "_path", "left_anti").unionByName(whole)
-    missing = F.array(F.lit(None).cast("map<string,string>"))
-    return lines.select("_line", "landing_file", "landed_at", "_path",
-                        F.explode_outer(F.coalesce("_records", missing)).alias("record"))
+_BARE_NUMBER = r"""([{,]\s*"[^"\\]*"\s*:\s*)(-?[0-9][0-9.eE+-]*)(?=\s*[,}])"""
+
+
+def _parse_record(body: Column) -> Column:
+    """The record of a JSON text that lacks its closing brace, numbers kept as
+    written; NULL if it is broken."""
+    whole = F.concat(F.regexp_replace(body, _LEAD, ""), F.lit("}"))
+    return F.from_json(F.regexp_replace(whole, _BARE_NUMBER, '$1"$2"'), "map<string,string>")
+
+
+def json_pieces(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """The files' texts up to each closing brace, with the record that ends there.
+
+    ``_head`` is what precedes the first record start of a piece, ``_cut`` holds
+    records that another one follows without a closing brace, ``_last`` the text
+    of the last one and ``record`` its fields."""
+    place = F.struct(F.col("_metadata.file_block_start"), F.monotonically_increasing_id())
+    pieces = spark.read.option("lineSep", "}").text(paths).select(
+        F.split(F.concat(F.lit(" "), "value"), _RECORD_START).alias("_parts"), *_lineage(), place.alias("_place"))
+    last = F.when(F.size("_parts") > 1, F.element_at("_parts", -1))
+    return (pieces.select(F.substr(F.col("_parts")[0], F.lit(2)).alias("_head"),
+                          F.slice("_parts", 2, F.greatest(F.size("_parts") - 2, F.lit(0))).alias("_cut"),
+                          last.alias("_last"), *LINEAGE_COLUMNS, "_place")
+            .withColumn("record", _parse_record(F.col("_last"))))
+
+
+def json_records(pieces: DataFrame) -> DataFrame:
+    """One row per JSON record: ``record`` (map of key to text, NULL when it is
+    broken), ``_line`` (the text of a broken record) and lineage. ``pieces`` comes
+    from :func:`json_pieces` and is read several times."""
+    none = F.lit(None).cast("map<string,string>")
+    whole = pieces.where(F.col("record").isNotNull()).select(
+        "record", F.lit(None).cast("string").alias("_line"), *LINEAGE_COLUMNS)
+    cut = pieces.where(F.size("_cut") > 0).select(
+        none.alias("record"), F.explode("_cut").alias("_line"), *LINEAGE_COLUMNS)
+    # What is left are broken records and those with a brace inside a text. The
+    # latter go on in the next piece as long as a text is open.
+    parts = F.array(F.struct(F.lit(0).alias("n"), F.col("_head").alias("text")),
+                    F.struct(F.lit(1).alias("n"), F.when(F.col("record").isNull(), F.col("_last")).alias("text")))
+    loose = (pieces.where(~F.col("_head").rlike(_BETWEEN) | F.col("record").isNull())
+             .select(F.explode(parts).alias("part"), "_place", *LINEAGE_COLUMNS)
+             .where(F.col("part.text").isNotNull())
+             .select(F.struct("_place", "part.n", "part.text").alias("part"), *LINEAGE_COLUMNS))
+    begins = F.col("part.n") == 1
+    bare = F.regexp_replace("part.text", r"\\.", "")
+    quotes = F.length(bare) - F.length(F.replace(bare, F.lit('"'), F.lit("")))
+    in_file = Window.partitionBy("landing_file").orderBy("part")
+    in_run = Window.partitionBy("landing_file", "_run").orderBy("part")
+    earlier = F.sum("_quotes").over(in_run.rowsBetween(Window.unboundedPreceding, -1))
+    loose = (loose.withColumn("_quotes", quotes).withColumn("_run", F.count_if(begins).over(in_file))
+             .withColumn("_goes_on", ~begins & (F.col("_run") > 0) & (earlier % 2 == 1))
+             .withColumn("_record", F.count_if(~F.coalesce("_goes_on", F.lit(False))).over(in_file))
+             .groupBy(*LINEAGE_COLUMNS, "_record").agg(F.array_sort(F.collect_list("part")).alias("_parts"))
+             .select(F.concat_ws("}", F.col("_parts.text")).alias("_line"), *LINEAGE_COLUMNS)
+             .select(_parse_record(F.col("_line")).alias("record"), "_line", *LINEAGE_COLUMNS))
+    tidy = F.regexp_replace(F.regexp_replace("_line", _LEAD, ""), _TRAIL, "")
+    broken = cut.unionByName(loose).withColumn("_line", tidy)
+    return whole.unionByName(broken.where(F.col("record").isNotNull() | (F.col("_line") != "")))
 
 
 def discover_json_columns(records: DataFrame, schema: FeedSchema, rescue: list[str]) -> list[str]:
     """Add every key that the records carry to ``schema``, but for those named
     in ``rescue``. Returns the added names."""
-    keys = (records.select("_path", F.explode(F.map_keys("record")).alias("k"))
-            .groupBy("k").agg(F.min("_path").alias("_p")).orderBy("_p", "k"))
+    keys = (records.select("landing_file", F.explode(F.map_keys("record")).alias("k"))
+            .groupBy("k").agg(F.min("landing_file").alias("_p")).orderBy("_p", "k"))
     return schema.add([r.k for r in keys.collect() if r.k not in rescue])
 
 
@@ -218,7 +258,7 @@ def read_json_files(spark: SparkSession, paths: list[str], schema: FeedSchema,
     ``records`` may pass already parsed (for example persisted) records of
     the same files, so discovery and the read share one parse."""
     if records is None:
-        records = json_records(spark, paths)
+        records = json_records(json_pieces(spark, paths))
     if discover:
         discover_json_columns(records, schema, rescue or [])
     known = F.array(*[F.lit(c) for c in schema.columns])
@@ -226,8 +266,8 @@ def read_json_files(spark: SparkSession, paths: list[str], schema: FeedSchema,
     rescued = F.when(
         F.col("record").isNull(),
         F.to_json(F.create_map(F.lit("_raw"), F.col("_line"),
-                               F.lit("_file_path"), F.col("_path")))
+                               F.lit("_file_path"), F.col("landing_file")))
     ).when(F.size(extra) > 0,
-           F.to_json(F.map_concat(extra, F.create_map(F.lit("_file_path"), F.col("_path")))))
+           F.to_json(F.map_concat(extra, F.create_map(F.lit("_file_path"), F.col("landing_file")))))
     return records.select(*[F.col("record")[c].alias(c) for c in schema.columns],
                           rescued.alias("_rescued_data"), "landing_file", "landed_at")

@@ -10,7 +10,8 @@ renamed in one step, which object stores can't do:
   data are written in full to a hidden folder (``_staging/<id>``; readers skip
   names starting with an underscore), noted as complete, and then moved. A move
   that was cut short is finished by the next attempt, file by file, instead of
-  writing the data again. With deterministic batch contents (a stream replays a
+  writing the data again. Only then is the partition noted in ``_done``, and
+  ``read_table`` reads no others, so it never returns part of a batch. With deterministic batch contents (a stream replays a
   batch with the same files) this makes appends exactly-once across crashes.
 
 Small metadata (file listings, markers, schema records) goes through the
@@ -102,6 +103,9 @@ def finish_partition(spark: SparkSession, table_path: str, column: str, value) -
     """Whether partition ``column=value`` is committed, after finishing a move
     that an earlier attempt began."""
     target = f"{table_path}/{column}={value}"
+    done = f"{table_path}/_done/{column}={value}"
+    if exists(spark, done):
+        return True
     for attempt in list_names(spark, f"{table_path}/_staged/{column}={value}")[:1]:
         staging = f"{table_path}/_staging/{attempt}"
         if not exists(spark, target):
@@ -110,7 +114,14 @@ def finish_partition(spark: SparkSession, table_path: str, column: str, value) -
             moved = f"{target}/{uri.rsplit('/', 1)[1]}"
             if not exists(spark, moved):
                 _rename(spark, uri, moved)
-    return exists(spark, target)
+        write_text(spark, done, "")
+        return True
+    return False
+
+
+def partitions(spark: SparkSession, table_path: str) -> set[str]:
+    """The committed partitions of a table, such as ``_batch=3``."""
+    return set(list_names(spark, f"{table_path}/_done"))
 
 
 def write_partition(df: DataFrame, table_path: str, column: str, value) -> bool:
@@ -160,8 +171,11 @@ def read_current(spark: SparkSession, table_path: str) -> DataFrame:
 
 
 def read_table(spark: SparkSession, path: str, schema=None) -> DataFrame:
-    """A partitioned table, merging the schemas of its partitions."""
+    """The committed partitions of a table, merging their schemas."""
     reader = spark.read.option("mergeSchema", "true")
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.parquet(path)
+    found = sorted(partitions(spark, path))
+    if not found:
+        raise FileNotFoundError(f"no committed partition of {path}")
+    return reader.option("basePath", path).parquet(*[f"{path}/{name}" for name in found])

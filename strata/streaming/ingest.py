@@ -22,7 +22,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from strata.sources import storage
-from strata.sources.feeds import FeedSchema, json_records, read_csv_files, read_json_files
+from strata.sources.feeds import (
+    FeedSchema,
+    json_pieces,
+    json_records,
+    read_csv_files,
+    read_json_files,
+)
+from strata.sources.replacements import Replacements
 
 FILE_PATTERNS = {"csv": "*.csv", "json": "*.json"}
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
@@ -51,6 +58,7 @@ class FeedIngest:
         self.rescue_keys = list(rescue_keys or [])
         self.max_files_per_batch = max_files_per_batch
         self.on_batch_written = on_batch_written
+        self.replacements = Replacements(spark, table_path)
 
     def table_schema(self) -> StructType:
         """The bronze table's schema from the feed's column record (no file
@@ -73,25 +81,36 @@ class FeedIngest:
                     self.base_columns).columns) for b in batches]
 
     def schema(self) -> FeedSchema:
+        """The columns known so far: those of the last batch, and any that came
+        with a replaced file."""
         batches = [int(n.split(".")[0]) for n in storage.list_names(self.spark, self.schema_dir)
                    if n.endswith(".txt")]
-        text = (storage.read_text(self.spark, f"{self.schema_dir}/{max(batches)}.txt")
-                if batches else None)
-        return FeedSchema.from_text(text, self.base_columns)
+        last = [max(batches)] if max(batches, default=-1) >= 0 else []
+        texts = [storage.read_text(self.spark, f"{self.schema_dir}/{b}.txt")
+                 for b in last + sorted((b for b in batches if b < 0), reverse=True)]
+        return FeedSchema.from_text("\n".join(texts), self.base_columns)
 
     def _write_batch(self, files: DataFrame, batch_id: int) -> None:
         paths = [r.path for r in files.select("path").collect()]
-        if not paths:
-            return
+        if paths:
+            self._store(paths, batch_id)
+
+    def replace(self, path: str) -> None:
+        """Take in a landing file again, in place of the rows it gave before."""
+        file = (self.spark.read.format("binaryFile").load(path)
+                .select("_metadata.file_path").first()["file_path"])
+        self._store([file], self.replacements.begin(file))
+
+    def _store(self, paths: list[str], batch_id: int) -> None:
         schema = self.schema()
         parsed = None
         if self.fmt == "csv":
             rows = read_csv_files(self.spark, paths, schema)
         else:
             # Column discovery and the write share one parse of the batch.
-            parsed = json_records(self.spark, paths).persist(StorageLevel.MEMORY_AND_DISK)
+            parsed = json_pieces(self.spark, paths).persist(StorageLevel.MEMORY_AND_DISK)
             rows = read_json_files(self.spark, paths, schema, rescue=self.rescue_keys,
-                                   records=parsed)
+                                   records=json_records(parsed))
         storage.write_text(self.spark, f"{self.schema_dir}/{batch_id}.txt", schema.to_text())
         out = rows.withColumn("_ingested_at", F.current_timestamp())
         try:
@@ -120,5 +139,5 @@ class FeedIngest:
 
     def read(self) -> DataFrame:
         """The bronze table, with every discovered column (NULL where a file
-        did not carry it)."""
-        return storage.read_table(self.spark, self.table_path)
+        did not carry it) and without withdrawn rows."""
+        return self.replacements.standing(storage.read_table(self.spark, self.table_path))

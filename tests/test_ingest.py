@@ -13,6 +13,7 @@ import pytest
 
 from strata.sources.landing import MissingFilesError, list_landing, require_delivery
 from strata.plans.audits import missing_files
+from strata.sources.feeds import json_pieces, json_records
 from strata.streaming.ingest import FeedIngest
 
 COLS = ["id", "name", "city"]
@@ -168,3 +169,43 @@ def test_json_layouts_keep_text_and_every_new_key(spark, work):
         assert sorted(ids) == sorted(["1", "1", "1000.10", "12345678.90", *map(str, range(10, 20))])
         assert got[0][1] == 'a, "id": 5, b' and [r[0] for r in got if r[3] == "N"] == ["19"]
         assert b.where("_rescued_data is not null").count() == 0
+
+
+def records(n, texts):
+    """Flat records with numbers, odd texts and an empty one."""
+    return [{"id": str(i), "name": texts[i % len(texts)], "size": i + 0.5} for i in range(n)] + [{}]
+
+
+ODD_TEXTS = ["plain", "a } b", "}}{}", '", {', 'say \\"hi\\"} {"id": 1, "x": 2}', "{", "]\\\\", "x,{", "né}"]
+
+
+@pytest.mark.parametrize("layout", [
+    lambda rs: json.dumps(rs), lambda rs: json.dumps(rs, indent=2), lambda rs: json.dumps(rs, indent=None).replace(
+        '}, {"id"', '}\n, {"id"'), lambda rs: "\n".join(map(json.dumps, rs)), lambda rs: json.dumps(rs, ensure_ascii=False)])
+def test_json_records_in_any_layout_over_many_tasks(spark, work, layout):
+    want = records(300, ODD_TEXTS)
+    write(f"{work}/a.json", layout(want))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    try:
+        pieces = json_pieces(spark, [f"{work}/a.json"])
+        assert pieces.rdd.getNumPartitions() > 4
+        got = json_records(pieces).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert sorted(json.dumps(r.record, sort_keys=True) for r in got) == sorted(
+        json.dumps({k: str(v) for k, v in r.items()}, sort_keys=True) for r in want)
+
+
+@pytest.mark.parametrize("indent", [None, 2])
+def test_broken_records_harm_no_other(spark, work, indent):
+    texts = [json.dumps(r, indent=indent) for r in records(12, ["plain", "a } b"])]
+    broken = {0: '{"id": 1', 3: '{"id": "3", "na', 4: '{"id": "4", "name": "x', 6: '{"i', 8: '{"id": "8", "name": "u}v',
+              11: '{"id": oops}', 12: '{"id": "12", "name"'}
+    for i, text in broken.items():
+        texts[i] = text
+    write(f"{work}/a.json", "[" + "\n,".join(texts) + "\n]")
+    got = json_records(json_pieces(spark, [f"{work}/a.json"])).collect()
+    assert sorted(r.record["id"] for r in got if r.record) == sorted(str(i) for i in range(12) if i not in broken)
+    assert sorted(r._line for r in got if r.record is None) == sorted(t.rstrip("}") if t.endswith("s}") else t
+                                                                    for t in broken.values())

@@ -29,12 +29,14 @@ def test_partition_is_completed_after_a_half_finished_move(spark, monkeypatch):
         storage.write_partition(spark.range(0, 100, 1, 4), table, "_batch", 7)
     monkeypatch.undo()
     assert len(ids(spark.read.parquet(table))) == 25
+    with pytest.raises(FileNotFoundError):  # readers of the table don't see them
+        storage.read_table(spark, table)
 
     # The next attempt completes the stored rows and doesn't add its own.
     assert not storage.write_partition(spark.range(500, 600, 1, 4), table, "_batch", 7)
-    assert ids(spark.read.parquet(table)) == list(range(100))
+    assert ids(storage.read_table(spark, table)) == list(range(100))
     assert storage.write_partition(spark.range(100, 110), table, "_batch", 8)
-    assert ids(spark.read.parquet(table)) == list(range(110))
+    assert ids(storage.read_table(spark, table)) == list(range(110))
 
 
 def test_partition_is_written_again_when_its_data_were_incomplete(spark):
