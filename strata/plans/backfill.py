@@ -20,6 +20,7 @@ from strata.operators.quality import Rule
 from strata.plans.retail import BRONZE_TABLES, FEEDS, SEGMENTS, SILVER_RULES, SILVER_TABLES, Bronze, Gold, Silver
 from strata.session import new_workspace
 from strata.sources import storage
+from strata.sources.catalog import describe_tables, register_table
 
 
 def with_check(rules: dict[str, list[Rule]], table: str, name: str, check) -> dict[str, list[Rule]]:
@@ -49,6 +50,14 @@ class Rebuild:
         gold = Gold.from_silver(self.spark, stored)
         return versions | {name: storage.publish(df, f"{self.target}/{name}") for name, df in gold.tables().items()}
 
+    def register(self, comments: dict[str, str]) -> None:
+        """Point the SQL names of all tables, in the schemas silver and gold, at
+        their latest version."""
+        for table in self.tables:
+            quality = "silver" if table in SILVER_TABLES.values() else None
+            register_table(self.spark, quality or "gold", table,
+                           storage.current_path(self.spark, f"{self.target}/{table}"), comments[table], quality)
+
     def changes(self, before: dict[str, int], after: dict[str, int]) -> DataFrame:
         """Rows added to and removed from every table between two rebuilds."""
         def version(table: str, number: int) -> DataFrame:
@@ -58,13 +67,46 @@ class Rebuild:
             for t in self.tables])
 
 
+# What SQL users read beside each table's name.
+COMMENTS = {
+    "clientes_raw": "Ingesta cruda de clientes",
+    "productos_raw": "Ingesta cruda de productos",
+    "pedidos_raw": "Ingesta cruda de pedidos",
+    "detalle_pedidos_raw": "Ingesta cruda de detalle de pedidos",
+    "clientes": "Clientes validados",
+    "productos": "Productos validados",
+    "pedidos": "Pedidos validados",
+    "detalle_pedidos": "Detalle de pedidos validado",
+    "dim_cliente": "Dimension de clientes",
+    "dim_fecha": "Dimension calendario",
+    "dim_producto": "Dimension de productos",
+    "fact_ventas": "Tabla de hechos de pedidos",
+}
+
+
+def _stored_bronze(spark: SparkSession, folder: str, target: str) -> Bronze:
+    raw = Bronze.read(spark, folder)
+    for feed in FEEDS:
+        raw.feed(feed).write.parquet(f"{target}/{BRONZE_TABLES[feed]}")
+    return Bronze.read(spark, target, suffix="")
+
+
+def sql_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """All twelve tables as SQL finds them in the schemas bronze, silver and gold."""
+    ws = new_workspace(spark, "sql_tables")
+    job = Rebuild(spark, _stored_bronze(spark, folder, f"{ws}/bronze"), f"{ws}/tables")
+    job.run()
+    for table in BRONZE_TABLES.values():
+        register_table(spark, "bronze", table, f"{ws}/bronze/{table}", COMMENTS[table], "bronze")
+    job.register(COMMENTS)
+    return describe_tables(spark, ["bronze", "silver", "gold"]).where(F.col("table_name").isin(*COMMENTS))
+
+
 def rule_change_backfill(spark: SparkSession, folder: str) -> DataFrame:
     """What changes in every table once the segment rule also accepts Corporate
     customers, over the whole history."""
     ws = new_workspace(spark, "backfill")
-    for feed, df in ((f, Bronze.read(spark, folder).feed(f)) for f in FEEDS):
-        df.write.parquet(f"{ws}/bronze/{BRONZE_TABLES[feed]}")
-    job = Rebuild(spark, Bronze.read(spark, f"{ws}/bronze", suffix=""), f"{ws}/tables")
+    job = Rebuild(spark, _stored_bronze(spark, folder, f"{ws}/bronze"), f"{ws}/tables")
     before = job.run()
     after = job.run(with_check(SILVER_RULES, "clientes", "category_segmento",
                                lambda: one_of("segmento", [*SEGMENTS, "Corporate"])))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from strata.plans import reports
-from strata.plans.incremental import CustomerDimension, IncrementalFact
+from strata.plans.incremental import CustomerDimension, IncrementalFact, rows_by_batch
 from strata.plans.retail import (
     BRONZE_TABLES,
     FEEDS,
@@ -215,3 +215,27 @@ def fact_sales_merge(spark: SparkSession, folder: str) -> DataFrame:
     for k, (feed, _, rows) in enumerate(_landing_batches(spark, folder, FEEDS, f"{ws}/batches")):
         fact.apply(k, {feed: rows})
     return fact.read()
+
+
+def fact_rows_by_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Fact rows added by each daily run, and what completed them: the line, its
+    order, or the customer or product they had waited for."""
+    ws = new_workspace(spark, "fact_by_run")
+    bronze = Bronze.read(spark, folder)
+    landed: dict = {}
+    for feed in FEEDS:
+        raw = bronze.feed(feed).withColumn("_day", F.to_date("landed_at"))
+        raw.write.partitionBy("_day").parquet(f"{ws}/days/{feed}")
+        split = spark.read.schema(raw.schema).parquet(f"{ws}/days/{feed}")
+        for r in raw.select("_day").distinct().collect():
+            landed.setdefault(r["_day"], {})[feed] = split.where(F.col("_day") == r["_day"])
+    fact, runs = IncrementalFact(spark, ws), []
+    for k, day in enumerate(sorted(landed)):
+        fact.apply(k, landed[day])
+        runs.append((k, day))
+    counts = ["rows_added", "new_lines", "new_orders", "released_lines"]
+    days = spark.createDataFrame(runs, "_batch int, run_date date")
+    if not storage.partitions(spark, fact.fact_path):
+        return days.select("run_date", *[F.lit(0).cast("bigint").alias(c) for c in counts])
+    added = rows_by_batch(storage.read_table(spark, fact.fact_path))
+    return days.join(added, "_batch", "left").select("run_date", *counts).na.fill(0, counts)

@@ -17,7 +17,7 @@ QUERY_FUNCTIONS = {
     **{n: getattr(queries, n) for n in (
         "silver_customers", "silver_products", "silver_orders", "silver_order_lines",
         "dim_customer", "dim_product", "dim_calendar", "fact_sales", "gold_rule_drops",
-        "gold_refresh")},
+        "gold_refresh", "fact_rows_by_run")},
     **{n: getattr(reports, n) for n in (
         "sales_star", "lines_by_channel", "status_mix_by_channel", "monthly_sales_by_segment",
         "lines_by_category", "units_sold", "sales_count", "sales_total", "customers_by_segment",
