@@ -41,6 +41,8 @@ DISGUISE = -3.0  # log-odds that a gap inside a word, or a doubled letter, is a
 
 _TOKEN = re.compile(r"[^\W_](?:[\w@$!|+€*]*[^\W_])?|[@$!|+€*]+[^\W_][\w@$!|+€*]*", re.UNICODE)
 _ODD = re.compile(r"[0-9@$!|+€* .\-_]|(.)\1")
+_SYMBOL = re.compile(r"[0-9@$!|+€* .\-_]")
+_REPEATED = re.compile(r"(.)\1+", re.DOTALL)
 _LETTER = re.compile(r"[^\W\d_]")
 
 
@@ -95,6 +97,8 @@ class Channel:
         one or two, and a gap may be a word border or nothing."""
         if not _ODD.search(word):
             return word
+        if not _SYMBOL.search(word):
+            return _REPEATED.sub(self._one_or_two, word)
         paths: dict[tuple[int, int], tuple[float, tuple]] = {(0, 0): (0.0, ())}
         for run in re.finditer(r"(.)\1*", word, re.DOTALL):
             new: dict[tuple[int, int], tuple[float, tuple]] = {}
@@ -115,6 +119,16 @@ class Channel:
             found.append(option)
         return "".join(reversed(found))
 
+    def _one_or_two(self, run: re.Match) -> str:
+        """Reading of a repeated letter in a word without symbols and gaps. The
+        model looks two characters back, so both readings leave the same two
+        behind once the next letter is read, and each run can be settled alone."""
+        word, (i, j) = run.string, run.span()
+        before, after = (int(_CLASS[ord(c)]) if c else 0 for c in (word[i - 1:i], word[j:j + 1]))
+        letter, p = int(_CLASS[ord(run[1])]), self.logp.item
+        once = p(before, letter, after) + (DISGUISE if j - i == 2 else 0.0)
+        return run[1] * 2 if p(before, letter, letter) + p(letter, letter, after) > once else run[1]
+
     def stretches(self, text: str) -> set[str]:
         """Stretches of a lower-case text in which a gap may stand inside a word.
 

@@ -1,6 +1,7 @@
 """The insults and their disguised spellings are made up for the tests."""
 
 import random
+import re
 import zlib
 
 import pytest
@@ -69,3 +70,29 @@ def test_short_insults_beside_one_letter_words(spark):
     for clean in ["what a day", "y o u s e e", "i see a dog as i do", "all summer a letter", "1 2 3 a b c"]:
         assert model.score(clean) < 0.5, clean
     assert model.channel.restore("so much! dog").split() == ["so", "much", "dog"]
+
+
+def test_restoring_against_trying_all_readings():
+    draw = random.Random(6)
+    counts = toxicity.np.random.default_rng(2).integers(0, 50, toxicity.CLASSES ** 3) ** 3
+    channel = toxicity.Channel.from_counts(counts)
+
+    def likelihood(text):
+        classes = [0, 0, *(int(toxicity._CLASS[ord(c)]) for c in text), 0]
+        return sum(float(channel.logp[x, y, z]) for x, y, z in zip(classes, classes[1:], classes[2:]))
+    changed = 0
+    for n in range(1500):
+        word = "".join(draw.choice("aabblsuo" if n % 2 else "aabls1$ .*!") * draw.choice([1, 1, 2, 3]) for _ in range(5))
+        readings = {"": 0.0}
+        for run in re.finditer(r"(.)\1*", word):
+            options = toxicity._readings(word, run)
+            longer = {}
+            for text, cost in readings.items():
+                for option, more in options:
+                    longer[text + option] = max(longer.get(text + option, -1e9), cost + more)
+            readings = longer
+        best = max(likelihood(text) + cost for text, cost in readings.items())
+        found = channel.restore(word)
+        assert likelihood(found) + readings[found] == pytest.approx(best), word
+        changed += found != word
+    assert changed > 500
