@@ -191,12 +191,17 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, radius: int = 4) -> DataF
 
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = 4, radius: int = 4) -> DataFrame:
-    """The document with the smallest id of each group of near-duplicates.
-    Documents without an id stay; of rows repeating an id, one stays."""
-    groups = near_duplicates(docs, shingle, radius)
-    gone = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    with_id = docs.where("doc_id is not null").join(gone, "doc_id", "left_anti")
-    return with_id.dropDuplicates(["doc_id"]).union(docs.where("doc_id is null"))
+    """One document of each group of near-duplicates: that with the smallest id,
+    or any if all ids are missing. Every row is judged by its own text, so of
+    different texts under one id none is lost; of equal rows one stays."""
+    key = "_near_duplicate"
+    keyed = docs.withColumn(key, F.xxhash64("doc_id", "text"))
+    groups = near_duplicates(keyed.select(F.col(key).alias("doc_id"), "text"), shingle, radius)
+    rows = groups.select(F.col("doc_id").alias(key), "component_id").distinct().join(
+        keyed.select(key, "doc_id").distinct(), key)
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", key)).alias("first")
+    kept = rows.groupBy("component_id").agg(first).select(f"first.{key}")
+    return keyed.join(kept, key, "left_semi").dropDuplicates([key]).drop(key)
 
 
 def document_components(spark: SparkSession, folder: str) -> DataFrame:

@@ -68,3 +68,10 @@ def test_one_document_of_each_group_stays(spark):
     ids = [r.doc_id for r in kept.collect()]
     assert len(ids) == len(set(ids)) and 9 in ids and not {12, 15} & set(ids)
     assert nd.near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_a_repeated_or_missing_id_loses_no_text(spark):
+    copy, own, other = "one text that is there twice", "quite another text of its own", "a third one without id"
+    rows = [(1, copy), (2, copy), (2, own), (2, own), (None, other), (None, other), (None, copy)]
+    kept = nd.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(1, copy), (2, own), (None, other)], key=str)
