@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions.convert import base_name
@@ -309,6 +309,44 @@ def ingest_schema_drift(spark: SparkSession, folder: str) -> DataFrame:
     return schema_drift(Bronze.read(spark, folder))
 
 
+def column_profile(bronze: Bronze) -> DataFrame:
+    """One row per feed column: gaps, distinct values, lengths in characters, the
+    most frequent value (ties: the lowest), and values that silver can't read.
+
+    Values are counted on every map task first and then spread by column and value,
+    so neither a frequent value nor a column of ids fills one task."""
+    schema = "feed string, column_name string, value string, lost boolean, n long"
+    columns = {f: _feed_columns(bronze.feed(f)) for f in FEEDS}
+    # No row of its own, so that the columns of an empty feed are listed too.
+    parts = [bronze.clientes.sparkSession.createDataFrame(
+        [(f, c, None, False, 0) for f in FEEDS for c in columns[f]], schema)]
+    for feed, names in columns.items():
+        rows = TYPERS[feed](bronze.feed(feed), [F.col(c).alias(f"_raw_{c}") for c in names])
+        entries = [F.struct(
+            F.lit(c).alias("column_name"), F.col(f"_raw_{c}").alias("value"),
+            (F.col(f"_raw_{c}").isNotNull() & F.col(c).isNull() if c in FEED_COLUMNS[feed]
+             else F.lit(False)).alias("lost")) for c in names]
+        parts.append(rows.select(F.lit(feed).alias("feed"), F.inline(F.array(*entries)))
+                     .withColumn("n", F.lit(1).cast("long")))
+    values = _union(parts).groupBy("feed", "column_name", "value", "lost").agg(F.sum("n").alias("n"))
+    some, length = F.col("value").isNotNull(), F.char_length("value").cast("int")
+
+    def rows_where(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("n")).otherwise(0))
+    top = F.min(F.when(some, F.struct((-F.col("n")).alias("n"), "value")))
+    return values.groupBy("feed", "column_name").agg(
+        F.sum("n").alias("rows"), rows_where(~some).alias("nulls"), F.count("value").alias("distinct_values"),
+        F.min(length).alias("min_length"), F.max(length).alias("max_length"), top.alias("_top"),
+        rows_where(F.col("lost")).alias("lost")).select(
+        "feed", "column_name", "rows", "nulls", "distinct_values", "min_length", "max_length",
+        F.col("_top.value").alias("top_value"), F.coalesce(-F.col("_top.n"), F.lit(0)).alias("top_rows"), "lost")
+
+
+def feed_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Profile of every column of the landed feeds."""
+    return column_profile(Bronze.read(spark, folder))
+
+
 def rescued_by_file(bronze: Bronze) -> DataFrame:
     parts = []
     for feed in FEEDS:

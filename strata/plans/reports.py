@@ -18,7 +18,9 @@ bronze tables, and recomputes silver and gold from them in one plan.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import replace
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions.convert import month_start
@@ -185,6 +187,18 @@ def products_by_category(spark: SparkSession, folder: str,
     return g.dim_producto.groupBy(*(["categoria"] if by is None else by)).agg(F.count(F.lit(1)).alias("count"))
 
 
+def customer_summary(spark: SparkSession, folder: str, by: list[str] | None = None) -> DataFrame:
+    """Customers in the dimension, grouped by any of its columns (default: pais,
+    segmento); one row if there are none."""
+    return customers_by_segment(spark, folder, ["pais", "segmento"] if by is None else by)
+
+
+def product_summary(spark: SparkSession, folder: str, by: list[str] | None = None) -> DataFrame:
+    """Products in the dimension, grouped by any of its columns (default: proveedor,
+    categoria); one row if there are none."""
+    return products_by_category(spark, folder, ["proveedor", "categoria"] if by is None else by)
+
+
 def customer_registration_cohorts(spark: SparkSession, folder: str) -> DataFrame:
     """Dimension customers per registration month, with the Premium count."""
     g = gold_from_folder(spark, folder)
@@ -244,6 +258,32 @@ def order_level_sales_total(spark: SparkSession, folder: str) -> DataFrame:
         F.sum(F.col("total_pedido") * F.col("n")).cast("decimal(20,2)").alias("line_total"))
 
 
+def sales_value_subtotals(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines and their value after discount per year and month and per category and
+    subcategory, with subtotals for every pair of levels.
+
+    Redelivered lines count once. The fact is summed at the finest level first, so
+    the subtotals are formed from a few rows."""
+    g = gold_from_folder(spark, folder)
+    value = (F.col("cantidad") * F.col("precio_unitario") * (1 - F.col("descuento"))).cast("decimal(38,4)")
+    fact = g.fact_ventas.distinct().withColumn("value", value).withColumn(
+        "cancelled_value", F.when(F.col("estado_pedido") == "cancelado", F.col("value")).otherwise(0))
+    sums = [sum_measure(n, n, "decimal(38,4)") for n in ("value", "cancelled_value")]
+    finest = sales_model(replace(g, fact_ventas=fact)).summarize(
+        ["anio", ("mes", "month(fecha)", ["fecha"]), "categoria", "subcategoria"], [count_measure("lines"), *sums])
+    times, products = ["anio", "mes"], ["categoria", "subcategoria"]
+    levels = [[F.col(c) for c in times[:t] + products[:p]] for t in range(3) for p in range(3)]
+
+    def level(names: list[str], columns: list[str]) -> Column:
+        return (F.when(F.grouping(columns[1]) == 0, F.lit(names[2]))
+                .when(F.grouping(columns[0]) == 0, F.lit(names[1])).otherwise(F.lit(names[0])))
+    return finest.groupingSets(levels, *times, *products).agg(
+        level(["total", "year", "month"], times).alias("time_level"),
+        level(["total", "category", "subcategory"], products).alias("product_level"),
+        F.sum("lines").alias("lines"), *[m.merge(F.col(m.name)).alias(m.name) for m in sums]).select(
+        "time_level", "product_level", *times, *products, "lines", "value", "cancelled_value")
+
+
 def top_products_by_units(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     """The k products with the most units sold, with their dimension names."""
     g = gold_from_folder(spark, folder)

@@ -6,7 +6,7 @@ from __future__ import annotations
 import duckdb
 import pytest
 
-from strata.plans import audits, behaviour, queries, reports
+from strata.plans import audits, behaviour, queries, reconciliation, reports
 from strata.plans.sql_statements import available, statement
 from tests.conftest import as_multiset
 
@@ -26,7 +26,9 @@ QUERY_FUNCTIONS = {
         "channel_share_by_month", "status_by_segment", "order_level_sales_total",
         "top_products_by_units", "top_customers_by_sales", "products_removed_with_sales",
         "orders_outside_calendar", "customer_registration_cohorts",
-        "sales_by_payment_method")},
+        "sales_by_payment_method", "customer_summary", "product_summary", "sales_value_subtotals")},
+    **{n: getattr(reconciliation, n) for n in (
+        "order_total_reconciliation", "missing_sales_lines", "monthly_sales_revisions")},
     **{n: getattr(behaviour, n) for n in (
         "dim_customer_history", "sales_by_segment_then_and_now", "products_bought_together",
         "customer_retention", "daily_sales_series")},
@@ -56,7 +58,7 @@ def test_every_statement_has_a_query():
 # order and line rows lack an id and those tables' fail rules abort the update.
 RUNS_ON_ODD = {
     "silver_customers", "dim_customer", "dim_customer_history", "dim_calendar", "customers_by_segment",
-    "days_by_quarter", "customer_registration_cohorts", "customer_version_ties",
+    "customer_summary", "days_by_quarter", "customer_registration_cohorts", "customer_version_ties",
     "customer_segment_changes", "quality_rule_counts", "rule_violations_by_file",
     "quarantine_rejected_rows", "silver_validation_summary", "ingest_rescued_rows",
     "bronze_file_lineage", "ingest_schema_drift", "landing_missing_files",
