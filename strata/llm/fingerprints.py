@@ -10,9 +10,9 @@ from __future__ import annotations
 from base64 import b64encode
 from collections.abc import Iterator
 from hashlib import sha256
-from math import ceil
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +22,6 @@ from strata.llm.common import WordHashes, mix, read_documents
 SHINGLE = 5
 KEPT = 128
 PART = 1 << 20  # words sketched at a time
-CELLS = 4096
 
 _hashes = WordHashes()
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -81,36 +80,25 @@ def with_next(docs: DataFrame) -> DataFrame:
     """Documents laid out so that each is followed by the next in descending
     id order: columns run, guest, doc_id, text, sorted by run, guest and place.
 
-    The id range is cut into runs of near-equal row counts. The first document
-    of a run is also sent, as a guest, to the end of the run before it, so the
-    text is shuffled once and no task sees more than its runs. Null ids come
-    last, repeated ids in the order of their texts."""
-    spark = docs.sparkSession
-    low, high = docs.agg(F.min("doc_id"), F.max("doc_id")).first()
-    low = (low or 0) - 1  # stands for null
-    width = ceil(((high or 0) - low + 1) / CELLS)
-    rank = F.coalesce(F.col("doc_id").cast("decimal(20,0)"), F.lit(low).cast("decimal(20,0)"))
-    cell = F.floor((rank - F.lit(low).cast("decimal(20,0)")) / F.lit(width).cast("decimal(20,0)")).cast("int")
-    found = sorted(docs.groupBy(cell.alias("cell")).agg(
-        F.count(F.lit(1)).alias("rows"), F.max(rank).alias("top")).collect())
-    most = sum(r["rows"] for r in found) / (4 * int(spark.conf.get("spark.sql.shuffle.partitions")))
-    runs, rows = [], 0
-    for r in found:
-        if not runs or rows + r["rows"] > most:
-            runs.append([])
-            rows = 0
-        runs[-1].append(r)
-        rows += r["rows"]
-    cells = spark.createDataFrame(
-        [(r["cell"], i, (i + 1) % len(runs), run[-1]["top"]) for i, run in enumerate(runs) for r in run],
-        "cell int, own int, above int, top decimal(20,0)")
-    own = F.struct(F.col("own").alias("run"), F.lit(0).alias("guest"))
-    above = F.struct(F.col("above").alias("run"), F.lit(1).alias("guest"))
-    return (docs.select("doc_id", "text", rank.alias("rank"), cell.alias("cell"))
-            .join(F.broadcast(cells), "cell")  # CELLS + 1 rows at most
-            .select("doc_id", "text", "rank", F.inline(
-                F.when(F.col("rank") == F.col("top"), F.array(own, above)).otherwise(F.array(own))))
-            .repartition("run").sortWithinPartitions("run", "guest", F.desc("rank"), "text")
+    Quantiles of the ids cut them into runs of near-equal row counts, however the
+    ids are spread. The first document of a run is also sent, as a guest, to the end
+    of the run above it, so the text is shuffled once and no task sees more than its
+    runs. Null ids come last, in the lowest run; repeated ids follow the order of
+    their texts."""
+    wanted = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shares = [i / wanted for i in range(1, wanted)] or [0.5]
+    inner, last = docs.agg(F.percentile_approx("doc_id", shares, max(10_000, 20 * wanted)), F.max("doc_id")).first()
+    tops = np.unique(np.array([*(inner or []), 0 if last is None else last], np.int64))  # a run's highest id
+
+    @F.pandas_udf("int")
+    def run_of(ids: pd.Series) -> pd.Series:
+        return pd.Series(np.searchsorted(tops, ids))
+    own = F.struct("run", F.lit(0).alias("guest"))
+    above = F.struct(((F.col("run") + 1) % len(tops)).alias("run"), F.lit(1).alias("guest"))
+    is_top = F.col("doc_id").isin(tops.tolist()) if last is not None else F.lit(True)
+    return (docs.select("doc_id", "text", run_of(F.coalesce("doc_id", F.lit(int(tops[0])))).alias("run"))
+            .select("doc_id", "text", F.inline(F.when(is_top, F.array(own, above)).otherwise(F.array(own))))
+            .repartition("run").sortWithinPartitions("run", "guest", F.desc_nulls_last("doc_id"), "text")
             .select("run", "guest", "doc_id", "text"))
 
 

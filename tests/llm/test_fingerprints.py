@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 from hashlib import sha256
 
 import numpy as np
@@ -30,6 +31,26 @@ def test_edited_texts_follow_descending_ids(spark):
         assert prints.setdefault(text, r.fingerprint) == r.fingerprint
 
 
+def test_a_far_off_id_leaves_runs_even(spark):
+    ids = [*range(5000), 2**62, 2**62 + 1, -2**62]
+    docs = spark.createDataFrame([(i, str(i)) for i in ids], "doc_id long, text string")
+    rows = fp.with_next(docs).collect()
+    sizes = Counter(r.run for r in rows)
+    assert max(sizes.values()) < 3 * len(ids) / len(sizes)
+    assert sorted(r.doc_id for r in rows if not r.guest) == sorted(ids)
+    following = {}
+    for r, after in zip(rows, rows[1:]):
+        if r.run == after.run and not r.guest:
+            following[r.doc_id] = after.doc_id
+    ids.sort(reverse=True)
+    assert following == dict(zip(ids, ids[1:] + ids[:1]))
+
+
+def test_no_ids_at_all(spark):
+    docs = spark.createDataFrame([(None, "b c"), (None, "a"), (None, None)], "doc_id long, text string")
+    assert sorted(r.n_chars for r in fp.fingerprint_documents(docs).collect()) == [0, 1, 3]
+
+
 def test_one_document_and_none(spark):
     docs = spark.createDataFrame(documents()[:1], SCHEMA)
     (row,) = fp.fingerprint_documents(docs).collect()
