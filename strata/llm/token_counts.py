@@ -28,8 +28,9 @@ CACHE = 500_000
 class Counter:
     """Counts tokens of texts for pieces with log-probability scores.
 
-    Words split at spaces, the mark of a space leading its word. A character
-    that no piece covers counts one token per UTF-8 byte."""
+    Texts are cut before every run of spaces, which stays with the word after it,
+    so pieces for several spaces match too. No piece may hold a space after another
+    character. A character that no piece covers counts one token per UTF-8 byte."""
 
     def __init__(self, pieces: tuple[tuple[str, float], ...]):
         self.automaton = ahocorasick.Automaton()
@@ -63,7 +64,7 @@ class Counter:
         if len(self.known) > CACHE:
             self.known.clear()
         known, total = self.known, 0
-        for word in re.findall(f"{SPACE}[^{SPACE}]*", SPACE + text.replace(" ", SPACE)):
+        for word in re.findall(f"{SPACE}+[^{SPACE}]*", SPACE + text.replace(" ", SPACE)):
             n = known.get(word)
             if n is None:
                 n = known[word] = self.word(word)
