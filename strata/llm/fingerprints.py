@@ -10,11 +10,11 @@ from __future__ import annotations
 from base64 import b64encode
 from collections.abc import Iterator
 from hashlib import sha256
+from math import isqrt
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm.common import WordHashes, mix, read_documents
@@ -90,13 +90,19 @@ def with_next(docs: DataFrame) -> DataFrame:
     inner, last = docs.agg(F.percentile_approx("doc_id", shares, max(10_000, 20 * wanted)), F.max("doc_id")).first()
     tops = np.unique(np.array([*(inner or []), 0 if last is None else last], np.int64))  # a run's highest id
 
-    @F.pandas_udf("int")
-    def run_of(ids: pd.Series) -> pd.Series:
-        return pd.Series(np.searchsorted(tops, ids))
+    # The number of tops below an id, looked up in blocks: first the block, then the place in it.
+    step = isqrt(len(tops)) + 1
+    blocks = [tops[i:i + step].tolist() for i in range(0, len(tops), step)]
+    doc_id = F.coalesce("doc_id", F.lit(int(tops[0])))
+
+    def below(highest: Column) -> Column:
+        return F.size(F.filter(highest, lambda top: top < doc_id))
+    block = below(F.lit([b[-1] for b in blocks]))
+    run = block * step + below(F.get(F.lit(blocks), block))
     own = F.struct("run", F.lit(0).alias("guest"))
     above = F.struct(((F.col("run") + 1) % len(tops)).alias("run"), F.lit(1).alias("guest"))
     is_top = F.col("doc_id").isin(tops.tolist()) if last is not None else F.lit(True)
-    return (docs.select("doc_id", "text", run_of(F.coalesce("doc_id", F.lit(int(tops[0])))).alias("run"))
+    return (docs.select("doc_id", "text", run.alias("run"))
             .select("doc_id", "text", F.inline(F.when(is_top, F.array(own, above)).otherwise(F.array(own))))
             .repartition("run").sortWithinPartitions("run", "guest", F.desc_nulls_last("doc_id"), "text")
             .select("run", "guest", "doc_id", "text"))
