@@ -101,6 +101,31 @@ class FeedIngest:
                 .select("_metadata.file_path").first()["file_path"])
         self._store([file], self.replacements.begin(file))
 
+    def changed_files(self) -> list[str]:
+        """Landing files that no longer hold the records taken from them.
+
+        Only content counts, not times: the hashes of a file's records are summed,
+        once as stored and once as parsed anew. Files that have left the landing
+        folder, or never gave a row, are not looked at."""
+        stored, schema = self.read(), self.schema()
+        present = (self.spark.read.format("binaryFile").option("pathGlobFilter", FILE_PATTERNS[self.fmt])
+                   .option("recursiveFileLookup", "true").load(self.landing_dir)
+                   .select(F.col("_metadata.file_path").alias("landing_file")))
+        paths = [r.landing_file for r in present.join(stored, "landing_file", "left_semi").collect()]
+        if not paths:
+            return []
+        read = read_csv_files if self.fmt == "csv" else read_json_files
+        # Fields without a value leave no trace, so a column found later changes nothing.
+        record = F.to_json(F.struct(*schema.columns, "_rescued_data"))
+
+        def digests(rows: DataFrame, name: str) -> DataFrame:
+            return rows.groupBy("landing_file").agg(F.struct(
+                F.count(F.lit(1)), F.sum(F.xxhash64(record).cast("decimal(20,0)"))).alias(name))
+        known = self.spark.createDataFrame([(p,) for p in paths], "landing_file string")
+        both = (known.join(digests(stored, "_old"), "landing_file", "left")
+                .join(digests(read(self.spark, paths, schema, discover=False), "_new"), "landing_file", "left"))
+        return sorted(r.landing_file for r in both.where(~F.col("_old").eqNullSafe(F.col("_new"))).collect())
+
     def _store(self, paths: list[str], batch_id: int) -> None:
         schema = self.schema()
         parsed = None
