@@ -209,3 +209,24 @@ def test_broken_records_harm_no_other(spark, work, indent):
     assert sorted(r.record["id"] for r in got if r.record) == sorted(str(i) for i in range(12) if i not in broken)
     assert sorted(r._line for r in got if r.record is None) == sorted(t.rstrip("}") if t.endswith("s}") else t
                                                                     for t in broken.values())
+
+
+@pytest.mark.parametrize("fmt", ["csv", "json"])
+def test_changed_files_are_told_by_content(spark, work, fmt):
+    def deliver(name, people, mtime):
+        text = ("id,name,city\n" + "".join(f"{i},{n},\n" for i, n in people) if fmt == "csv"
+                else json.dumps([{"id": str(i), "name": n} for i, n in people]))
+        write(f"{work}/landing/feed/{name}.{fmt}", text, mtime)
+    first = [(1, "ann"), (2, "bob")]
+    for name in ("same", "touched", "changed", "gone"):
+        deliver(name, first, 1_700_000_000)
+    job = FeedIngest(spark, fmt, f"{work}/landing/feed", f"{work}/bronze", f"{work}/_checkpoints", COLS)
+    job.run()
+    assert job.changed_files() == []
+    deliver("touched", first, 1_700_009_000)
+    deliver("changed", [(1, "bob"), (2, "ann")], 1_700_000_000)  # same size, time and values
+    os.remove(f"{work}/landing/feed/gone.{fmt}")
+    (found,) = job.changed_files()
+    assert found.endswith(f"/changed.{fmt}")
+    job.replace(found)
+    assert job.changed_files() == [] and job.read().count() == 8
