@@ -6,6 +6,9 @@ the lattice of readings under a character language model counted over all
 documents (a noisy channel). A gap may be dropped or kept as a word border, so
 the model decides where words begin and end. The restored words are then scored.
 
+Only words that could be read as something telling are restored. All others
+would score nothing, so scores are those of restoring every word.
+
 A word's evidence is the log-odds, held down by its uncertainty, that documents
 with this word, or with words that share its beginning or a run of letters,
 are toxic. A document's score is a logistic function of its strongest words.
@@ -18,10 +21,11 @@ import uuid
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import cached_property
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,9 +36,9 @@ from strata.llm.fingerprints import sketch
 LOOK_ALIKE = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g",
               "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "€": "e", "*": "aeiou"}
 CLASSES = 64  # character classes of the language model
-TRAITS = 1 << 24
 TOP = 4  # strongest words of a document that its score looks at
 CACHE = 500_000
+BEGINS, ENDS = 1, 2  # a telling trait begins, or ends, where its word does
 
 GAPS = " .-_"
 DISGUISE = -3.0  # log-odds that a gap inside a word, or a doubled letter, is a disguise
@@ -57,10 +61,41 @@ _CLASS = _class(np.arange(0x110000)).astype(np.uint8)
 _READ_AS = _CLASS.copy()  # the same, with symbols as the letter they look like
 for _symbol, _letters in LOOK_ALIKE.items():
     _READ_AS[ord(_symbol)] = _CLASS[ord(_letters[0])]
+_SHAPE = np.arange(0x110000)  # one value for all characters that may be read as the same letter
+_SHAPE = np.where(_SHAPE < 128, _SHAPE, 128 + _SHAPE % 127).astype(np.uint8)
+for _symbol, _letters in LOOK_ALIKE.items():
+    _SHAPE[ord(_symbol)] = ord(_letters[0])
+_SHAPE[ord("l")] = ord("i")  # "1" and "|" may be either
 _IS_GAP = np.zeros(128, dtype=bool)
 _IS_GAP[[ord(c) for c in GAPS]] = True
 
 
+def _codes(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le"), dtype=np.uint32)
+
+
+def _shape(code: np.ndarray) -> tuple[str, np.ndarray]:
+    """Shapes of characters, equal ones in a row as one, and where each run begins."""
+    shape = _SHAPE[code]
+    at = np.flatnonzero(np.diff(shape, prepend=np.uint8(0)))
+    return shape[at].tobytes().decode("latin-1"), at
+
+
+def _trigrams(texts: list[str | None]) -> Iterator[np.ndarray]:
+    """Character-class trigrams of texts, about a million at a time."""
+    held, length = [], 0
+    for text in texts:
+        for i in range(0, len(text or ""), 1 << 20):
+            c = _CLASS[_codes(f" {text[i:i + (1 << 20)].lower()} ")].astype(np.int32)
+            held.append((c[:-2] * CLASSES + c[1:-1]) * CLASSES + c[2:])
+            length += len(c)
+            if length > 1 << 20:
+                yield np.concatenate(held)
+                held, length = [], 0
+    if held:
+        yield np.concatenate(held)
+
+
 def count_characters(docs: DataFrame) -> np.ndarray:
     """Character-class trigram counts over all texts: a table of fixed size."""
     size = CLASSES ** 3
@@ -68,11 +103,8 @@ def count_characters(docs: DataFrame) -> np.ndarray:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(size, dtype=np.int64)
         for b in batches:
-            for text in b.column("text").to_pylist():
-                for i in range(0, len(text or ""), 1 << 20):
-                    part = f" {text[i:i + (1 << 20)].lower()} "
-                    c = _class(np.frombuffer(part.encode("utf-32-le"), dtype=np.uint32).astype(np.int64))
-                    counts += np.bincount((c[:-2] * CLASSES + c[1:-1]) * CLASSES + c[2:], minlength=size)
+            for found in _trigrams(b.column("text").to_pylist()):
+                counts += np.bincount(found, minlength=size)
         at = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(counts[at])], ["at", "n"])
     counts = np.zeros(size)
@@ -129,13 +161,16 @@ class Channel:
         once = p(before, letter, after) + (DISGUISE if j - i == 2 else 0.0)
         return run[1] * 2 if p(before, letter, letter) + p(letter, letter, after) > once else run[1]
 
-    def stretches(self, text: str) -> set[str]:
-        """Stretches of a lower-case text in which a gap may stand inside a word.
+    def words(self, text: str | None, telling: ahocorasick.Automaton | None = None) -> set[str]:
+        """Distinct words of a text as written, lower case, and the stretches
+        in which a gap may stand inside a word. Not yet restored. With
+        ``telling`` shapes, only those that may be read as one of them.
 
         The model looks two characters back, so whether to drop a gap depends
         on the two characters on either side only; gaps between single letters
         depend on each other and are always left to ``restore``."""
-        code = np.frombuffer(f"  {text}  ".encode("utf-32-le"), dtype=np.uint32)
+        text = (text or "").lower()
+        code = _codes(f"  {text}  ")
         read = _READ_AS[code]
         at = np.flatnonzero(read[2:-2] == 0) + 2
         at = at[(read[at - 1] > 0) & (read[at + 1] > 0)]
@@ -145,20 +180,51 @@ class Channel:
         gain = p[x, y, z] + p[y, z, w] - p[x, y, 0] - p[y, 0, z] - p[0, z, w]
         single = (x == 0).astype(int) + (w == 0)
         at = at[(single == 2) | (gain + np.where(single, 0, DISGUISE) > 0)]
-        if not len(at):
-            return set()
+        if telling is None:
+            found, hits = set(_TOKEN.findall(text)), at
+        else:
+            hits = _hits(code, at, telling)
+            found = _words_at(text, (hits - 2).tolist())
+        if not len(at) or not len(hits):
+            return found
         border = read == 0
         border[at] = False
         border = np.flatnonzero(border)
-        after = np.unique(np.searchsorted(border, at))
-        found = {text[i - 1:j - 2] for i, j in zip(border[after - 1].tolist(), border[after].tolist())}
-        return {s for s in found if _LETTER.search(s)}
-
-    def words(self, text: str | None) -> set[str]:
-        """Distinct words of a text as written, lower case, and the stretches
-        that may hold words with gaps. Not yet restored."""
-        text = (text or "").lower()
-        return self.stretches(text).union(_TOKEN.findall(text))
+        after = np.intersect1d(np.searchsorted(border, at), np.searchsorted(border, hits))
+        stretches = {text[i - 1:j - 2] for i, j in zip(border[after - 1].tolist(), border[after].tolist())}
+        return found.union(s for s in stretches if _LETTER.search(s))
+
+
+def _hits(code: np.ndarray, gaps: np.ndarray, telling: ahocorasick.Automaton) -> np.ndarray:
+    """Where a telling shape ends if all of ``gaps`` are dropped, and every "*",
+    which may stand for nothing or any vowel."""
+    hits = np.flatnonzero(code == ord("*"))
+    keep = code != ord("_")
+    keep[gaps] = False
+    keep = np.flatnonzero(keep)
+    shape, first = _shape(code[keep])
+    found = np.array(list(telling.iter(shape)) if telling else [], np.int64).reshape(-1, 2)
+    if not len(found):
+        return hits
+    border = (code < ord("a")) | (code > ord("z"))
+    begins = np.logical_or.reduceat(border[keep - 1], first)  # a word may begin in this run
+    ends = np.logical_or.reduceat(border[(keep + 1) % len(code)], first)
+    end, (length, kind) = found[:, 0], np.divmod(found[:, 1], 4)
+    fits = ((kind & BEGINS == 0) | begins[end - length + 1]) & ((kind & ENDS == 0) | ends[end])
+    runs = np.zeros(len(first), dtype=bool)
+    runs[end[fits]] = True
+    return np.union1d(hits, keep[np.repeat(runs, np.diff(first, append=len(keep)))])
+
+
+def _words_at(text: str, places: list[int]) -> set[str]:
+    """Words between the spaces around the given places, which are in order."""
+    found, done = set(), -1
+    for place in places:
+        if place > done:
+            done = text.find(" ", place)
+            done = len(text) if done < 0 else done
+            found.update(_TOKEN.findall(text, text.rfind(" ", 0, place) + 1, done))
+    return found
 
 
 def _readings(word: str, run: re.Match) -> list[tuple[str, float]]:
@@ -177,13 +243,12 @@ def _readings(word: str, run: re.Match) -> list[tuple[str, float]]:
     return once + ([(" ", 0.0)] if char == "!" else [])  # or it ends a sentence
 
 
-def traits(words: str) -> list[int]:
-    """Hashed traits of restored words: each word itself, its first letters,
-    runs of five letters."""
-    found = [t for word in words.split() for t in (
+def traits(words: str) -> list[str]:
+    """Traits of restored words: each word itself, its first letters, runs of
+    five letters."""
+    return [t for word in words.split() for t in (
         "=" + word, *["^" + word[:n] for n in (4, 5, 6) if len(word) > n],
         *[word[i:i + 5] for i in range(len(word) - 4)])]
-    return [xxhash.xxh32_intdigest(t) % TRAITS for t in found]
 
 
 _seen: dict[str, dict[str, float]] = {}  # evidence of words met by this process, by model
@@ -194,10 +259,25 @@ class Model:
     """Scores texts: the channel, the evidence of telling traits, and the
     logistic weights. Without labels of both kinds every score is 0."""
     channel: Channel
-    evidence: dict[int, float]
+    evidence: dict[str, float]
     weights: np.ndarray | None = None
     name: str = field(default_factory=lambda: uuid.uuid4().hex)
 
+    @cached_property
+    def telling(self) -> ahocorasick.Automaton:
+        """Shapes of the telling traits, each with its length and whether it must
+        begin or end where a word does."""
+        kinds: dict[str, int] = {}
+        for trait in self.evidence:
+            shape = _shape(_codes(trait.lstrip("=^")))[0]
+            kind = {"=": BEGINS | ENDS, "^": BEGINS}.get(trait[0], 0)
+            kinds[shape] = kinds.get(shape, kind) & kind
+        found = ahocorasick.Automaton(ahocorasick.STORE_INTS)
+        for shape, kind in kinds.items():
+            found.add_word(shape, len(shape) * 4 + kind)
+        found.make_automaton()
+        return found
+
     def word(self, word: str) -> float:
         get = self.evidence.get
         return max((get(t, 0.0) for t in traits(self.channel.restore(word))), default=0.0)
@@ -207,7 +287,7 @@ class Model:
         if len(cache) > CACHE:
             cache.clear()
         found = []
-        for word in self.channel.words(text):
+        for word in self.channel.words(text, self.telling):
             value = cache.get(word)
             if value is None:
                 value = cache[word] = self.word(word)
@@ -254,20 +334,26 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, most: int) -> DataFrame:
     return stored(docs.where("text is not null").join(F.broadcast(drawn), F.col("doc_id") == F.col("labelled_id"))
                   .select("text", F.col("is_toxic").cast("int").alias("toxic"), fold(F.col("labelled_id")).alias("fold"))
                   .mapInArrow(grouped, "text string, toxic int, fold int, group long")
-                  .dropDuplicates(["group", "toxic"]).drop("group"), "toxicity")
+                  .groupBy("group", "toxic").agg(F.min(F.struct("text", "fold")).alias("kept"))
+                  .select("kept.text", "toxic", "kept.fold"), "toxicity")
 
 
 def _trait_counts(channel: Channel):
+    def rows(clean: Counter, toxic: Counter) -> pa.RecordBatch:
+        names = list(clean | toxic)
+        return pa.RecordBatch.from_arrays(
+            [pa.array(names, pa.string()), pa.array([clean[t] for t in names], pa.int64()),
+             pa.array([toxic[t] for t in names], pa.int64())], ["trait", "clean", "toxic"])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        clean, toxic = Counter(), Counter()
         for b in batches:
-            clean, toxic = Counter(), Counter()
             for text, label in zip(b.column("text").to_pylist(), b.column("toxic").to_pylist()):
-                found = {t for w in channel.words(text) for t in traits(channel.restore(w))}
-                (toxic if label else clean).update(found)
-            names = list(clean | toxic)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(names, pa.int64()), pa.array([clean[t] for t in names], pa.int64()),
-                 pa.array([toxic[t] for t in names], pa.int64())], ["trait", "clean", "toxic"])
+                (toxic if label else clean).update({t for w in channel.words(text) for t in traits(channel.restore(w))})
+                if len(clean) + len(toxic) > CACHE:
+                    yield rows(clean, toxic)
+                    clean, toxic = Counter(), Counter()
+        yield rows(clean, toxic)
     return run
 
 
@@ -279,7 +365,7 @@ def train(docs: DataFrame, labels: DataFrame, most: int = 20_000) -> Model:
     sample = labelled_sample(docs, labels, most)
     sizes = {r["toxic"]: r["count"] for r in sample.where("fold < 4").groupBy("toxic").count().collect()}
     found = (sample.where("fold < 4").select("text", "toxic")
-             .mapInArrow(_trait_counts(model.channel), "trait long, clean long, toxic long")
+             .mapInArrow(_trait_counts(model.channel), "trait string, clean long, toxic long")
              .groupBy("trait").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
              .where("toxic > 1 and toxic > clean").toArrow())
     clean, toxic = found["clean"].to_numpy() + 0.5, found["toxic"].to_numpy() + 0.5

@@ -96,3 +96,18 @@ def test_restoring_against_trying_all_readings():
         assert likelihood(found) + readings[found] == pytest.approx(best), word
         changed += found != word
     assert changed > 500
+
+
+def test_looking_only_at_telling_words_changes_no_score():
+    draw = random.Random(1)
+    counts = toxicity.np.random.default_rng(2).integers(0, 50, toxicity.CLASSES ** 3) ** 3
+    channel, telling = toxicity.Channel.from_counts(counts), 0
+    for _ in range(1000):
+        texts = ["".join(draw.choices("aabbllsuoéI…2_16$!* .-\n\t,%ªß€5", k=draw.randint(0, 40))) for _ in range(6)]
+        traits = {t for x in texts[:2] for w in channel.words(x) for t in toxicity.traits(channel.restore(w))}
+        model = toxicity.Model(channel, {t: draw.random() + 0.1 for t in draw.sample(sorted(traits), min(len(traits), 4))})
+        for text in texts:
+            values = sorted(map(model.word, channel.words(text)), reverse=True) + [0.0] * toxicity.TOP
+            assert model.strongest(text) == values[:toxicity.TOP], text
+            telling += values[0] > 0
+    assert telling > 1000
