@@ -230,3 +230,13 @@ def test_changed_files_are_told_by_content(spark, work, fmt):
     assert found.endswith(f"/changed.{fmt}")
     job.replace(found)
     assert job.changed_files() == [] and job.read().count() == 8
+
+
+def test_whole_records_are_kept_once(spark, work):
+    """A sound record is held as fields only; texts are held for broken ones."""
+    write(f"{work}/a.json", '[\n{"a":"1","b":2.50}\n,{"a":"3"\n,{"a":"{4}"}\n]')
+    pieces = json_pieces(spark, [f"{work}/a.json"])
+    sound = pieces.where("record IS NOT NULL AND _cut IS NULL").select("record", "_head", "_last", "_place").collect()
+    assert [tuple(r) for r in sound] == [({"a": "1", "b": "2.50"}, None, None, None)]
+    got = {str(r.record or r._line) for r in json_records(pieces).collect()}
+    assert got == {"{'a': '1', 'b': '2.50'}", '{"a":"3"', "{'a': '{4}'}"}
