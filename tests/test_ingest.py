@@ -228,7 +228,7 @@ def test_changed_files_are_told_by_content(spark, work, fmt):
     os.remove(f"{work}/landing/feed/gone.{fmt}")
     (found,) = job.changed_files()
     assert found.endswith(f"/changed.{fmt}")
-    job.replace(found)
+    job.replace([found])
     assert job.changed_files() == [] and job.read().count() == 8
 
 

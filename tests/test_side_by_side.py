@@ -10,6 +10,7 @@ import pytest
 from strata.plans.load import RetailLoad
 from strata.plans.retail import FEEDS
 from strata.session import side_by_side
+from strata.sources import storage
 
 # One record of each feed, made up for the tests.
 RECORDS = {
@@ -56,3 +57,18 @@ def test_feeds_are_ingested_at_the_same_time(spark, tmp_path):
     together = threading.Barrier(len(FEEDS), timeout=60)
     load = RetailLoad(spark, f"{tmp_path}/landing", f"{tmp_path}/lake", on_batch_written=lambda *_: together.wait())
     assert {r.table_name: r.rows for r in load.run().collect()}["fact_ventas"] == 1
+
+
+def test_changed_files_are_replaced_together(spark, tmp_path):
+    for name in "abc":
+        for feed in FEEDS:
+            deliver(tmp_path, feed, name)
+    load = RetailLoad(spark, f"{tmp_path}/landing", f"{tmp_path}/lake")
+    load.run()
+    for name in "ab":
+        deliver(tmp_path, "pedidos", name, total_pedido="12.00")
+    assert [p.rsplit("/", 1)[1] for p in load.replace_changed()] == ["a.json", "b.json"]
+    assert storage.partitions(spark, load.bronze_path("pedidos")) == {"_batch=0", "_batch=-1"}
+    load.run()
+    totals = sorted(str(r.total_pedido) for r in load.silver_table("pedidos").collect())
+    assert totals == ["10.00", "12.00", "12.00"] and load.replace_changed() == []
