@@ -59,6 +59,17 @@ def test_feeds_are_ingested_at_the_same_time(spark, tmp_path):
     assert {r.table_name: r.rows for r in load.run().collect()}["fact_ventas"] == 1
 
 
+def test_a_stopped_feed_holds_up_no_other(spark, tmp_path):
+    for feed in FEEDS:
+        deliver(tmp_path, feed, "a", **({"product_id": None} if feed == "productos" else {}))
+    load = RetailLoad(spark, f"{tmp_path}/landing", f"{tmp_path}/lake")
+    load.ingest_bronze()
+    with pytest.raises(Exception, match="product_id_not_null"):
+        load.refine_silver()
+    assert not storage.partitions(spark, load.silver_path("productos"))
+    assert [load.silver_table(f).count() for f in ("clientes", "pedidos", "detalle_pedidos")] == [1, 1, 1]
+
+
 def test_changed_files_are_replaced_together(spark, tmp_path):
     for name in "abc":
         for feed in FEEDS:
