@@ -13,7 +13,7 @@ import pytest
 
 from strata.sources.landing import MissingFilesError, list_landing, require_delivery
 from strata.plans.audits import missing_files
-from strata.sources.feeds import json_pieces, json_records
+from strata.sources.feeds import FeedSchema, discover_json_columns, json_pieces, json_records
 from strata.streaming.ingest import FeedIngest
 
 COLS = ["id", "name", "city"]
@@ -240,3 +240,17 @@ def test_whole_records_are_kept_once(spark, work):
     assert [tuple(r) for r in sound] == [({"a": "1", "b": "2.50"}, None, None, None)]
     got = {str(r.record or r._line) for r in json_records(pieces).collect()}
     assert got == {"{'a': '1', 'b': '2.50'}", '{"a":"3"', "{'a': '{4}'}"}
+
+
+@pytest.mark.parametrize("name,cut,searched", [("x", "", False), ("x", ',{"id":"3"\n', False), ("a } b", "", True)])
+def test_loose_text_is_searched_only_where_there_is_some(spark, work, name, cut, searched):
+    """The keys of all records are found either way, in the order of the files."""
+    write(f"{work}/a.json", f'[\n{{"id":"1","zone":"N"}}\n{cut},{{"id":"2"}}\n]')
+    write(f"{work}/b.json", json.dumps([{"id": "4", "area": name}]))
+    schema = FeedSchema(["id"])
+    found = discover_json_columns(json_pieces(spark, [f"{work}/a.json", f"{work}/b.json"]), schema, [])
+    assert schema.columns == ["id", "zone", "area"]
+    got = found.collect()
+    assert sorted(r.record["id"] for r in got if r.record) == ["1", "2", "4"]
+    assert [r._line for r in got if not r.record] == (['{"id":"3"'] if cut else [])
+    assert ("Window" in found._jdf.queryExecution().optimizedPlan().toString()) == searched
