@@ -9,6 +9,7 @@ from collections import Counter
 import pytest
 
 from strata.functions.predicates import one_of
+from strata.operators import compare
 from strata.operators.compare import row_changes
 from strata.plans.backfill import COMMENTS, Rebuild, with_check
 from strata.plans.retail import SEGMENTS, SILVER_RULES, Bronze
@@ -31,6 +32,17 @@ def test_row_changes_against_counting(spark):
     assert tuple(row_changes(none, none).first()) == (0, 0, 0, 0)
 
 
+@pytest.mark.parametrize("shares", [1, 7, compare.SHARES])
+def test_only_changed_shares_are_compared(spark, monkeypatch, shares):
+    monkeypatch.setattr(compare, "SHARES", shares)
+    before = spark.range(1000).selectExpr("id % 900 AS id", "nullif(id % 5, 3) AS x")
+    after = before.where("id <> 7").unionByName(spark.createDataFrame([(None, None)] * 2, before.schema))
+    changes = row_changes(before, after)
+    assert tuple(changes.first()) == (1000, 1000, 2, 2)
+    assert "LeftSemi" in changes._jdf.queryExecution().optimizedPlan().toString()
+    assert tuple(row_changes(before, before.orderBy("x")).first()) == (1000, 1000, 0, 0)
+
+
 @pytest.fixture(scope="module")
 def rebuilt(spark):
     bronze = golden_bronze(spark)
